@@ -236,8 +236,11 @@ def cancel_reconciliation(state: DataFrame, src: Sources, as_of: AsOf) -> DataFr
     )
 
 
-def status_flags(state: DataFrame, src: Sources, as_of: AsOf) -> DataFrame:
-    """Projected retention, current activity and next billing per ticket id."""
+def status_flags(state: DataFrame, src: Sources, as_of: AsOf, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Projected retention, current activity and next billing per ticket id.
+
+    ``keep`` names further state columns to carry along.
+    """
     base = _reconcile_base(state, src, as_of).join(monthly_flags(src.tickets), "sk_ticket", "left")
     base = base.withColumns(
         {"is_monthly": F.coalesce(F.col("is_monthly"), F.lit(False)), "event_status": event_status(as_of)}
@@ -247,6 +250,7 @@ def status_flags(state: DataFrame, src: Sources, as_of: AsOf) -> DataFrame:
         status_proj().alias("status_proj"),
         status_active().alias("status_active"),
         recurr_next_pay_date().alias("recurr_next_pay_date"),
+        *keep,
     )
 
 
