@@ -47,3 +47,8 @@ TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
 def schema_of(table: str) -> StructType:
     """The declared StructType of a source table."""
     return StructType.fromDDL(TABLE_DDL[table])
+
+
+def first_column(table: str) -> str:
+    """Name of a table's first declared column (readable without a session)."""
+    return TABLE_DDL[table].split()[0].lower()
