@@ -254,12 +254,13 @@ def status_flags(state: DataFrame, src: Sources, as_of: AsOf, keep: tuple[str, .
     )
 
 
-def member_snapshot(src: Sources, as_of: AsOf) -> DataFrame:
+def member_snapshot(src: Sources, as_of: AsOf, ordered: bool = True) -> DataFrame:
     """Current-state report of every monthly membership ticket (38 columns).
 
     Rows are unique per ``sk_ticket``: ticket rows are de-duplicated first
     and every lookup is unique on its key, so no distinct over the wide row
-    is needed. Sorted by join date (newest first), then location id.
+    is needed. Sorted by join date (newest first), then location id, unless
+    ``ordered`` is false (for writers that partition the rows themselves).
     """
     state = ticket_state_from_history(ranked_history(decode_events(src.pass_events, src.event_types)))
     tickets = src.tickets.select(
@@ -305,6 +306,8 @@ def member_snapshot(src: Sources, as_of: AsOf) -> DataFrame:
         status_proj().alias("status_proj"),
         status_active().alias("status_active"),
     )
+    if not ordered:
+        return report
     return report.orderBy(F.col("date_join").desc_nulls_last(), F.col("locationid").asc_nulls_last())
 
 
