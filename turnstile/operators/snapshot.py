@@ -139,6 +139,15 @@ def purchase_key() -> Column:
     return F.coalesce(F.nullif(F.col("sk_customer"), F.lit(-1)), F.col("sk_purchasingcustomer"))
 
 
+def distinct_ticket_rows(tickets: DataFrame, *columns: str) -> DataFrame:
+    """Distinct ticket rows, de-duplicated inside a ``sk_ticket`` partitioning.
+
+    Hashing on ``sk_ticket`` alone satisfies the distinct and every later join
+    on the ticket key, so the rows move once instead of twice.
+    """
+    return tickets.select("sk_ticket", *columns).repartition("sk_ticket").distinct()
+
+
 def with_verdict(state: DataFrame, as_of: AsOf) -> DataFrame:
     """State plus the cancel verdict columns, computed in place."""
     return state.withColumns(
@@ -181,7 +190,7 @@ def ticket_dimensions(state: DataFrame, src: Sources) -> DataFrame:
     Reached through the latest revenue row of the booking item of the
     ticket's first creation, which another ticket may share.
     """
-    tickets = src.tickets.select("sk_ticket", "ticketid").distinct()
+    tickets = distinct_ticket_rows(src.tickets, "ticketid")
     base = _joined_state(state).select("sk_ticket", "bookingitemid").join(tickets, "sk_ticket")
     joined = base.join(_revenue_keys(src.revenue), "bookingitemid", "left")
     return _with_dimensions(joined, src).select(
@@ -191,19 +200,33 @@ def ticket_dimensions(state: DataFrame, src: Sources) -> DataFrame:
     )
 
 
-def _customer_role(customers: DataFrame, key: str, name: str) -> DataFrame:
-    return customers.select(F.col("sk_customer").alias(key), F.col("customerid").alias(name))
+def with_customer_ids(df: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``customer_purchase`` and ``customer_jumper`` from the two customer keys.
+
+    Both lookups join the same projection of ``customers`` on ``sk_customer``,
+    so Spark can reuse one shuffle of the customer table for the two roles.
+    """
+    ids = customers.select("sk_customer", "customerid")
+    buyer, attendee = ids.alias("buyer"), ids.alias("attendee")
+    return (
+        df.join(buyer, F.col("purchase_key") == F.col("buyer.sk_customer"), "left")
+        .join(attendee, F.col("sk_jumpercustomer") == F.col("attendee.sk_customer"), "left")
+        .select(
+            df["*"],
+            F.col("buyer.customerid").alias("customer_purchase"),
+            F.col("attendee.customerid").alias("customer_jumper"),
+        )
+    )
 
 
 def ticket_customers(state: DataFrame, src: Sources) -> DataFrame:
     """Purchasing and attending customer ids per ticket."""
     base = _joined_state(state).select("sk_ticket", "bookingitemid")
-    joined = (
+    joined = with_customer_ids(
         base.join(_revenue_keys(src.revenue).select("bookingitemid", "sk_customer"), "bookingitemid", "left")
         .join(attendance_summary(src.attendance), "sk_ticket", "left")
-        .withColumn("purchase_key", purchase_key())
-        .join(_customer_role(src.customers, "purchase_key", "customer_purchase"), "purchase_key", "left")
-        .join(_customer_role(src.customers, "sk_jumpercustomer", "customer_jumper"), "sk_jumpercustomer", "left")
+        .withColumn("purchase_key", purchase_key()),
+        src.customers,
     )
     return joined.select("sk_ticket", "purchase_key", "customer_purchase", "customer_jumper")
 
@@ -220,7 +243,7 @@ def monthly_memberships(dimensions: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def _reconcile_base(state: DataFrame, src: Sources, as_of: AsOf) -> DataFrame:
-    tickets = src.tickets.select("sk_ticket", "ticketid").distinct()
+    tickets = distinct_ticket_rows(src.tickets, "ticketid")
     base = with_verdict(state.where(F.col("date_join").isNotNull()), as_of).join(tickets, "sk_ticket")
     return base.join(latest_feed_status(src.status_feed), "ticketid", "left")
 
@@ -263,9 +286,7 @@ def member_snapshot(src: Sources, as_of: AsOf, ordered: bool = True) -> DataFram
     ``ordered`` is false (for writers that partition the rows themselves).
     """
     state = ticket_state_from_history(ranked_history(decode_events(src.pass_events, src.event_types)))
-    tickets = src.tickets.select(
-        "sk_ticket", "ticketid", "customticketid", "recurringpaymentfrequency"
-    ).distinct()
+    tickets = distinct_ticket_rows(src.tickets, "ticketid", "customticketid", "recurringpaymentfrequency")
     per_ticket = (
         with_verdict(_joined_state(state), as_of)
         .join(tickets, "sk_ticket")
@@ -278,12 +299,13 @@ def member_snapshot(src: Sources, as_of: AsOf, ordered: bool = True) -> DataFram
     )
     locations = src.locations.select("sk_location", "locationid", F.col("businessgroup").alias("business_group"))
     bookings = src.bookings.select("sk_booking", F.col("bookinglocationstandardized").alias("conv_type"))
-    wide = (
+    located = (
         scoped.join(locations, "sk_location", "left")
         .join(bookings, "sk_booking", "left")
         .withColumn("purchase_key", purchase_key())
-        .join(_customer_role(src.customers, "purchase_key", "customer_purchase"), "purchase_key", "left")
-        .join(_customer_role(src.customers, "sk_jumpercustomer", "customer_jumper"), "sk_jumpercustomer", "left")
+    )
+    wide = (
+        with_customer_ids(located, src.customers)
         .join(latest_feed_status(src.status_feed), "ticketid", "left")
         .withColumns({"is_monthly": is_monthly(), "event_status": event_status(as_of)})
     )

@@ -51,6 +51,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_smaller.unionByName(to_self).distinct()
 
 
+def is_star_forest(edges: DataFrame) -> bool:
+    """Whether every edge joins a center to a leaf with one center per leaf.
+
+    This is the fixed point of both star operations, so it is an exact
+    convergence test, and it costs one job instead of comparing edge sets.
+    """
+    centers = edges.select(F.col("u").alias("n"), F.lit(True).alias("is_center")).distinct()
+    leaves = edges.groupBy(F.col("v").alias("n")).agg(F.count("*").alias("centers"))
+    broken = leaves.join(centers, "n", "left").where(
+        (F.col("centers") > 1) | F.col("is_center").isNotNull()
+    )
+    return broken.limit(1).count() == 0
+
+
 def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -61,11 +75,9 @@ def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int
     nodes = links.select(F.col("u").alias("node")).unionByName(links.select(F.col("v").alias("node"))).distinct()
     edges = links.where(F.col("u") < F.col("v")).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint()
-        changed = nxt.exceptAll(edges).limit(1).count() + edges.exceptAll(nxt).limit(1).count()
-        edges = nxt
-        if changed == 0:
+        if is_star_forest(edges):
             break
+        edges = _small_star(_large_star(edges)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = edges.select(F.col("v").alias("node"), F.col("u").alias("group_id"))
