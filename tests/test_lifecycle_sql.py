@@ -80,3 +80,19 @@ def test_lapse_sweep_covers_each_lapse_once(spark, sf001):
     for day in days:
         seen += [r["sk_ticket"] for r in lifecycle.lapses_on(src, day).collect()]
     assert len(seen) == len(set(seen))
+
+
+def test_rule_operators_union_to_candidates(src, st):
+    from tests.sqlcheck import rows
+    from turnstile.operators import churn as c
+
+    parts = [
+        c.payment_failure_cancels(st), c.requested_cancels(st), c.attributed_cancels(st),
+        c.upgrade_cancels(st), c.lapsed_cancels(st, AS_OF),
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    assert rows(union.collect()) == rows(c.cancel_candidates(st, AS_OF).collect())
+    ended = {r["sk_ticket"] for r in c.termination_event(st).collect()}
+    assert ended == {r["sk_ticket"] for r in st.where(st.last_event.isin("Cancelled", "Assumed Cancelled", "Default Cancelled")).collect()}

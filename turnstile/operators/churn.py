@@ -91,6 +91,48 @@ def cancel_candidates(state: DataFrame, as_of: AsOf) -> DataFrame:
     return state.select("sk_ticket", F.inline(found))
 
 
+def _event_rule(state: DataFrame, last_types: tuple[str, ...]) -> DataFrame:
+    return state.where(F.col("last_event").isin(*last_types)).select(
+        "sk_ticket", event_cancel_action().alias("cancel_action"), event_cancel_date().alias("cancel_date")
+    )
+
+
+def payment_failure_cancels(state: DataFrame) -> DataFrame:
+    """Last event is a failed payment: ``Payment Issue`` on its day."""
+    return _event_rule(state, rules.FAIL_TYPES)
+
+
+def requested_cancels(state: DataFrame) -> DataFrame:
+    """Last event is a refund (``Refund``) or a pending cancellation (``Cancel Requested``)."""
+    return _event_rule(state, (rules.REFUND, rules.PENDING))
+
+
+def attributed_cancels(state: DataFrame) -> DataFrame:
+    """Last event is a cancel: reason and date come from the event before it."""
+    return _event_rule(state, rules.CANCEL_TYPES)
+
+
+def upgrade_cancels(state: DataFrame) -> DataFrame:
+    """Last event is an upgrade: ``Upgraded`` on its day."""
+    return _event_rule(state, rules.UPGRADE_TYPES)
+
+
+def lapsed_cancels(state: DataFrame, as_of: AsOf, lapse_days: int = rules.LAPSE_DAYS) -> DataFrame:
+    """Still active but unpaid for ``lapse_days``: ``Lapsed`` on the lapse day (any frequency)."""
+    return state.where(lapse_due(as_of, lapse_days)).select(
+        "sk_ticket",
+        F.lit(rules.REASON_LAPSED).alias("cancel_action"),
+        lapse_date(anchor_date(), lapse_days).alias("cancel_date"),
+    )
+
+
+def termination_event(state: DataFrame) -> DataFrame:
+    """Day of the last event when that event is a cancel (``term_sk_date``)."""
+    return state.where(F.col("last_event").isin(*rules.CANCEL_TYPES)).select(
+        "sk_ticket", F.col("last_sk_date").alias("term_sk_date")
+    )
+
+
 def monthly_flags(tickets: DataFrame) -> DataFrame:
     """Per ``sk_ticket``: whether any of its ticket rows is billed monthly."""
     return tickets.groupBy("sk_ticket").agg(F.max(is_monthly()).alias("is_monthly"))

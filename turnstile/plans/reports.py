@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions import rules
-from turnstile.functions.columns import as_of_lit, month_start
+from turnstile.functions.columns import anchor_date, as_of_lit, lapse_date, month_start
 from turnstile.operators import churn, facts, history, snapshot, state
 from turnstile.operators.churn import CANCEL_VERDICT_SQL
 from turnstile.operators.history import DECODE_EVENTS_SQL, EVENT_HISTORY_SQL
@@ -689,3 +689,82 @@ SELECT * FROM (
   JOIN ({facts.LATEST_FEED_STATUS_SQL}) f ON f.ticketid = t.ticketid) x
 WHERE kind IS NOT NULL
 """
+
+
+def member_reactivations(spark: SparkSession, base: str) -> DataFrame:
+    """Tickets whose cancel was undone by a recurring payment on or after its day.
+
+    Per ticket: the latest cancel day not after the last payment day (so the
+    cancel was not effective), the first payment on or after it, and the gap.
+    """
+    src = load_sources(spark, base)
+    decoded = history.decode_events(src.pass_events, src.event_types)
+    marks = history.activity_marks(decoded).select("sk_ticket", "last_recurr_pay_date")
+    etype, day = F.col("eventtype"), F.col("sk_date")
+    undone = (
+        decoded.where(etype.isin(*rules.CANCEL_TYPES) & day.isNotNull())
+        .join(marks, "sk_ticket")
+        .where(day <= F.col("last_recurr_pay_date"))
+        .groupBy("sk_ticket")
+        .agg(F.max("sk_date").alias("cancel_day"))
+    )
+    payments = decoded.where((etype == rules.PAY) & day.isNotNull()).select("sk_ticket", "sk_date")
+    return (
+        payments.join(undone, "sk_ticket")
+        .where(F.col("sk_date") >= F.col("cancel_day"))
+        .groupBy("sk_ticket", "cancel_day")
+        .agg(F.min("sk_date").alias("reinstated_on"))
+        .select(
+            "sk_ticket", "cancel_day", "reinstated_on",
+            F.datediff(F.col("reinstated_on"), F.col("cancel_day")).alias("gap_days"),
+        )
+    )
+
+
+def dues_at_risk(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Per venue: monthly members lapsing within ``days`` unless they pay, and their dues."""
+    src = load_sources(spark, base)
+    st = _state(src)
+    live = st.where((F.col("last_active") == 1) & F.col("date_join").isNotNull()).join(
+        churn.monthly_flags(src.tickets).where("is_monthly"), "sk_ticket"
+    )
+    left = F.datediff(lapse_date(anchor_date()), as_of_lit(as_of))
+    watch = live.where((left >= 1) & (left <= days)).select("sk_ticket", "recurr_avg_dues")
+    place = ticket_location(snapshot.ticket_dimensions(st, src))
+    return (
+        watch.join(place, "sk_ticket", "left")
+        .groupBy("locationid")
+        .agg(
+            F.count("*").alias("members_at_risk"),
+            F.coalesce(F.sum("recurr_avg_dues"), F.lit(0).cast("decimal(28,2)")).alias("dues_at_risk"),
+        )
+    )
+
+
+MEMBER_REACTIVATIONS_SQL = f"""
+WITH d AS ({DECODE_EVENTS_SQL}),
+m AS (SELECT sk_ticket, max(CASE WHEN eventtype = 'Recurring Payment' THEN sk_date END) AS pay_mark
+      FROM d GROUP BY sk_ticket),
+c AS (SELECT d.sk_ticket, max(d.sk_date) AS cancel_day FROM d JOIN m ON m.sk_ticket = d.sk_ticket
+      WHERE d.eventtype IN ('Cancelled', 'Assumed Cancelled', 'Default Cancelled')
+        AND d.sk_date IS NOT NULL AND d.sk_date <= m.pay_mark
+      GROUP BY d.sk_ticket)
+SELECT c.sk_ticket, c.cancel_day, min(d.sk_date) AS reinstated_on,
+       CAST(date_diff('day', c.cancel_day, min(d.sk_date)) AS INTEGER) AS gap_days
+FROM c JOIN d ON d.sk_ticket = c.sk_ticket
+WHERE d.eventtype = 'Recurring Payment' AND d.sk_date >= c.cancel_day
+GROUP BY c.sk_ticket, c.cancel_day
+"""
+
+DUES_AT_RISK_SQL = f"""
+WITH w AS (
+  SELECT s.sk_ticket, s.recurr_avg_dues
+  FROM ({TICKET_STATE_SQL}) s
+  JOIN ({churn.MONTHLY_TICKETS_SQL}) m ON m.sk_ticket = s.sk_ticket AND m.is_monthly
+  WHERE s.last_active = 1 AND s.date_join IS NOT NULL
+    AND date_diff('day', DATE '$as_of', coalesce(s.recurr_last_pay_date, s.date_join) + 33) BETWEEN 1 AND 7)
+SELECT loc.locationid, CAST(count(*) AS BIGINT) AS members_at_risk,
+       CAST(coalesce(sum(w.recurr_avg_dues), 0) AS DECIMAL(28,2)) AS dues_at_risk
+FROM w LEFT JOIN ({_TICKET_LOCATION_SQL}) loc ON loc.sk_ticket = w.sk_ticket
+GROUP BY loc.locationid
+"""
