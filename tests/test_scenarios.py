@@ -3,7 +3,8 @@
 Every ticket is monthly, sold as an in-scope membership product, and starts
 with a creation and an initial payment on 2024-01-10 09:00. Later events
 happen at 12:00 unless stated. The report date is 2024-04-30. The event
-type table here ranks ties by type key.
+type table here ranks ties by type key. Tickets, customers and amounts are
+made up for the test.
 """
 
 from __future__ import annotations
