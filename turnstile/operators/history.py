@@ -13,11 +13,12 @@ and cuts use a hash aggregate with map-side combine instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions import rules
 from turnstile.functions.columns import event_datetime
+from turnstile.session import checkpoint_root
 
 DECODED_COLUMNS = (
     "sk_ticket", "bookingitemid", "sk_eventtype", "eventtype", "sk_date", "sk_time",
@@ -147,14 +148,89 @@ def history_window() -> Window:
     return _ordered_window()
 
 
-def ranked_history(decoded: DataFrame) -> DataFrame:
-    """Cut and rank the decoded events in one shuffle and one sort.
+# A ticket with at least this many events is ranked on the split path.
+HOT_TICKET_EVENTS = 1_000_000
+# At most this many hot tickets are split; any others stay on the window path.
+MAX_HOT_TICKETS = 100_000
 
-    The marks are whole-partition window aggregates over the same ordered
-    window that numbers the rows, so Spark shuffles the events by
-    ``sk_ticket`` once, sorts each partition once by ticket and history
-    order, and evaluates marks, cut and ``rn`` in that sorted stream.
+
+def hot_tickets(decoded: DataFrame, min_events: int = HOT_TICKET_EVENTS) -> list[int]:
+    """Tickets estimated from a sample to hold at least ``min_events`` events.
+
+    The sample keeps about 100 rows of a ticket at the threshold, and a
+    ticket qualifies from half of that, so a hot ticket is found with near
+    certainty. The list is bounded by twice the row count over
+    ``min_events`` (and by ``MAX_HOT_TICKETS``); a ticket wrongly taken as
+    hot is still ranked exactly, only by the slower path.
+    """
+    fraction = min(1.0, 100.0 / min_events)
+    floor = max(1.0, min_events * fraction / 2)
+    sampled = decoded.select("sk_ticket")
+    if fraction < 1.0:
+        sampled = sampled.sample(fraction=fraction, seed=17)
+    counts = sampled.groupBy("sk_ticket").count().where(F.col("count") >= floor)
+    return [r["sk_ticket"] for r in counts.select("sk_ticket").limit(MAX_HOT_TICKETS).collect()]
+
+
+def _split_ranked(spark: SparkSession, heavy: DataFrame, hot: DataFrame) -> DataFrame:
+    """Cut and rank the events of a few very large tickets across many tasks.
+
+    Marks are a map-side-combined aggregate; the cut is joined from a
+    broadcast of one row per hot ticket. The kept rows are range-partitioned
+    on (ticket, history order), which splits a hot ticket over several
+    partitions, and numbered by their position in their sorted partition plus
+    the rows of that ticket in earlier partitions. The positioned rows are
+    checkpointed so the partition assignment is fixed for both uses.
+    """
+    cuts = activity_marks(heavy).select("sk_ticket", "effective_cancel_datetime")
+    kept = heavy.join(F.broadcast(cuts), "sk_ticket").where(_kept()).drop("effective_cancel_datetime")
+    order = [F.col("sk_ticket").asc(), *[F.col(c).desc_nulls_last() for c in HISTORY_ORDER]]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = (
+        kept.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos"))
+        .checkpoint()
+    )
+    earlier = Window.partitionBy("sk_ticket").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        placed.groupBy("_pid", "sk_ticket")
+        .agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    )
+    # spans has one row per (partition, hot ticket): bounded by partitions x hot tickets.
+    ranked = placed.join(F.broadcast(spans), ["_pid", "sk_ticket"])
+    rn = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return ranked.select(*decoded_columns(heavy), rn.alias("rn"))
+
+
+def decoded_columns(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c not in ("_pid", "_pos", "_n", "_first", "_before")]
+
+
+def ranked_history(decoded: DataFrame, hot_ticket_events: int | None = HOT_TICKET_EVENTS) -> DataFrame:
+    """Cut and rank the decoded events, newest first per ticket (``rn``).
+
+    Ordinary tickets take one shuffle and one sort: the marks are
+    whole-partition window aggregates over the same ordered window that
+    numbers the rows, so Spark shuffles the events by ``sk_ticket`` once,
+    sorts each partition once by ticket and history order, and evaluates
+    marks, cut and ``rn`` in that sorted stream. Tickets found by
+    ``hot_tickets`` (skipped when ``hot_ticket_events`` is None) are ranked
+    on a split path so that no single task sorts a huge ticket.
     """
+    hot = [] if hot_ticket_events is None else hot_tickets(decoded, hot_ticket_events)
+    if not hot:
+        return _window_ranked(decoded)
+    spark = decoded.sparkSession
+    checkpoint_root(spark)
+    keys = F.broadcast(spark.createDataFrame([(k,) for k in hot], "sk_ticket bigint"))
+    normal = _window_ranked(decoded.join(keys, "sk_ticket", "left_anti"))
+    heavy = decoded.join(keys, "sk_ticket", "left_semi")
+    return normal.unionByName(_split_ranked(spark, heavy, keys).select(*normal.columns))
+
+
+def _window_ranked(decoded: DataFrame) -> DataFrame:
     whole = _ordered_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = decoded.select(
         "*", *[c.over(whole).alias(n) for n, c in _mark_columns().items()]
@@ -170,9 +246,12 @@ def rank_events(kept: DataFrame) -> DataFrame:
     return kept.withColumn("rn", F.row_number().over(history_window()))
 
 
-def event_history(pass_events: DataFrame, event_types: DataFrame) -> DataFrame:
+def event_history(
+    pass_events: DataFrame, event_types: DataFrame, hot_ticket_events: int | None = HOT_TICKET_EVENTS
+) -> DataFrame:
     """Decoded, cut and ranked events: one row per kept event with ``rn``."""
-    return ranked_history(decode_events(pass_events, event_types)).select(*DECODED_COLUMNS, "rn")
+    decoded = decode_events(pass_events, event_types)
+    return ranked_history(decoded, hot_ticket_events).select(*DECODED_COLUMNS, "rn")
 
 
 DECODE_EVENTS_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions import rules
 from turnstile.functions.columns import asc_key, distinct_count_or_null
-from turnstile.operators.history import EVENT_HISTORY_SQL, decode_events, ranked_history
+from turnstile.operators.history import EVENT_HISTORY_SQL, HOT_TICKET_EVENTS, decode_events, ranked_history
 
 STATE_COLUMNS = (
     "sk_ticket", "last_active", "last_sk_event", "last_event", "last_sk_date",
@@ -68,9 +68,12 @@ def ticket_state_from_history(history: DataFrame) -> DataFrame:
     )
 
 
-def ticket_state(pass_events: DataFrame, event_types: DataFrame) -> DataFrame:
+def ticket_state(
+    pass_events: DataFrame, event_types: DataFrame, hot_ticket_events: int | None = HOT_TICKET_EVENTS
+) -> DataFrame:
     """Decode, cut, rank and summarize the events into one row per ticket."""
-    return ticket_state_from_history(ranked_history(decode_events(pass_events, event_types)))
+    decoded = decode_events(pass_events, event_types)
+    return ticket_state_from_history(ranked_history(decoded, hot_ticket_events))
 
 
 # Money mean in integer cents, rounded half away from zero, so the check
