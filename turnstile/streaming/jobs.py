@@ -170,23 +170,50 @@ def read_feed_statuses(spark: SparkSession, sink: str) -> DataFrame:
 
 # -------------------------------------------------------------- alerts
 
+ALERT_SCHEMA = (
+    "sk_ticket BIGINT, eventtype STRING, sk_date DATE, sk_time STRING, first_loaded_at TIMESTAMP_NTZ"
+)
+
+
+def _first_alert(key, batches, group_state):
+    """Emit an alert the first time its key is seen; remember it for good."""
+    import pandas as pd
+
+    earliest = None
+    for pdf in batches:
+        if len(pdf):
+            low = pdf["loaded_at"].min()
+            earliest = low if earliest is None or low < earliest else earliest
+    if group_state.exists or earliest is None:
+        return
+    group_state.update((True,))
+    sk_ticket, eventtype, sk_date, sk_time = key
+    yield pd.DataFrame({
+        "sk_ticket": [sk_ticket], "eventtype": [eventtype], "sk_date": [sk_date],
+        "sk_time": [sk_time], "first_loaded_at": [earliest],
+    })
+
+
 def churn_alerts(spark: SparkSession, landing: str, event_types: DataFrame, sink: str, checkpoint: str) -> None:
-    """One alert per churn-signalling event, keyed by ticket, type, day and time.
+    """Append one alert per churn-signalling event, exactly once.
 
-    The stream joins the static type table; a streaming aggregate remembers
-    every alert key, so repeats and later copies update nothing but the
-    earliest load time.
+    The stream joins the static type table and keeps per alert key a flag in
+    the state store (``applyInPandasWithState``, Arrow batches per key): the
+    first batch holding a key emits it with that batch's earliest load time,
+    later copies emit nothing. The file sink commits each batch once, so a
+    restart neither repeats nor loses alerts.
     """
     stream = read_landing(spark, landing, "pass_events")
     decoded = history.decode_events(stream, event_types, "loaded_at")
-    alerts = decoded.where(F.col("eventtype").isin(*ALERT_TYPES))
-    firsts = alerts.groupBy(*ALERT_KEYS).agg(F.min("loaded_at").alias("first_loaded_at"))
+    alerts = decoded.where(F.col("eventtype").isin(*ALERT_TYPES)).select(*ALERT_KEYS, "loaded_at")
+    firsts = alerts.groupBy(*ALERT_KEYS).applyInPandasWithState(
+        _first_alert, ALERT_SCHEMA, "seen BOOLEAN", "append", "NoTimeout"
+    )
     run_caught_up(
-        firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, epoch: write_epoch(batch, sink, epoch))
+        firsts.writeStream.format("parquet").option("path", sink)
+        .option("checkpointLocation", checkpoint).outputMode("append")
     )
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    epochs = read_epochs(spark, sink)
-    return epochs.groupBy(*ALERT_KEYS).agg(F.min("first_loaded_at").alias("first_loaded_at"))
+    return spark.read.schema(ALERT_SCHEMA).parquet(sink)
