@@ -172,14 +172,15 @@ def hot_tickets(decoded: DataFrame, min_events: int = HOT_TICKET_EVENTS) -> list
     return [r["sk_ticket"] for r in counts.select("sk_ticket").limit(MAX_HOT_TICKETS).collect()]
 
 
-def _split_ranked(spark: SparkSession, heavy: DataFrame, hot: DataFrame) -> DataFrame:
+def _split_ranked(spark: SparkSession, heavy: DataFrame) -> DataFrame:
     """Cut and rank the events of a few very large tickets across many tasks.
 
     Marks are a map-side-combined aggregate; the cut is joined from a
     broadcast of one row per hot ticket. The kept rows are range-partitioned
     on (ticket, history order), which splits a hot ticket over several
-    partitions, and numbered by their position in their sorted partition plus
-    the rows of that ticket in earlier partitions. The positioned rows are
+    partitions (a random last key spreads even a run of identical copies),
+    and numbered by their position in their sorted partition plus the rows
+    of that ticket in earlier partitions. The positioned rows are
     checkpointed so the partition assignment is fixed for both uses.
     """
     cuts = activity_marks(heavy).select("sk_ticket", "effective_cancel_datetime")
@@ -187,7 +188,7 @@ def _split_ranked(spark: SparkSession, heavy: DataFrame, hot: DataFrame) -> Data
     order = [F.col("sk_ticket").asc(), *[F.col(c).desc_nulls_last() for c in HISTORY_ORDER]]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (
-        kept.repartitionByRange(parts, *order)
+        kept.repartitionByRange(parts, *order, F.rand(17))
         .sortWithinPartitions(*order)
         .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos"))
         .checkpoint()
@@ -201,11 +202,7 @@ def _split_ranked(spark: SparkSession, heavy: DataFrame, hot: DataFrame) -> Data
     # spans has one row per (partition, hot ticket): bounded by partitions x hot tickets.
     ranked = placed.join(F.broadcast(spans), ["_pid", "sk_ticket"])
     rn = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
-    return ranked.select(*decoded_columns(heavy), rn.alias("rn"))
-
-
-def decoded_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in ("_pid", "_pos", "_n", "_first", "_before")]
+    return ranked.select(*heavy.columns, rn.alias("rn"))
 
 
 def ranked_history(decoded: DataFrame, hot_ticket_events: int | None = HOT_TICKET_EVENTS) -> DataFrame:
@@ -227,7 +224,7 @@ def ranked_history(decoded: DataFrame, hot_ticket_events: int | None = HOT_TICKE
     keys = F.broadcast(spark.createDataFrame([(k,) for k in hot], "sk_ticket bigint"))
     normal = _window_ranked(decoded.join(keys, "sk_ticket", "left_anti"))
     heavy = decoded.join(keys, "sk_ticket", "left_semi")
-    return normal.unionByName(_split_ranked(spark, heavy, keys).select(*normal.columns))
+    return normal.unionByName(_split_ranked(spark, heavy).select(*normal.columns))
 
 
 def _window_ranked(decoded: DataFrame) -> DataFrame:
