@@ -21,6 +21,7 @@ def _state(src: Sources) -> DataFrame:
 
 
 def decode_events(spark: SparkSession, base: str) -> DataFrame:
+    """Every event of a known type with its type name, active flag, tie rank and timestamp."""
     src = load_sources(spark, base)
     return history.decode_events(src.pass_events, src.event_types)
 
@@ -39,70 +40,85 @@ def event_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def effective_cancels(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticket: payment and upgrade marks, the effective cancel and the events it cuts."""
     src = load_sources(spark, base)
     return history.effective_cancels(history.decode_events(src.pass_events, src.event_types))
 
 
 def post_cancel_events(spark: SparkSession, base: str) -> DataFrame:
+    """The events recorded after a ticket's effective cancel, which the history drops."""
     src = load_sources(spark, base)
     return history.post_cancel_events(history.decode_events(src.pass_events, src.event_types))
 
 
 def ticket_state(spark: SparkSession, base: str) -> DataFrame:
+    """One row per ticket: last and previous event, join, initial payment, dues, refunds, upgrade."""
     return _state(load_sources(spark, base))
 
 
 def cancel_candidates(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Every cancel reason a ticket qualifies for before resolution (event-based and lapse)."""
     return churn.cancel_candidates(_state(load_sources(spark, base)), as_of)
 
 
 def cancel_verdict(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Whether, why and when each ticket ended, as of a report date."""
     return churn.cancel_verdict(_state(load_sources(spark, base)), as_of)
 
 
 def active_status(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Active flag per ticket from its last event and the monthly lapse rule."""
     src = load_sources(spark, base)
     return churn.active_status(_state(src), src.tickets, as_of)
 
 
 def next_payment(spark: SparkSession, base: str) -> DataFrame:
+    """Next billing date of each monthly ticket: one month after its anchor, clamped."""
     src = load_sources(spark, base)
     return churn.next_payment(_state(src), src.tickets)
 
 
 def latest_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Per booking item, the keys of its latest revenue record."""
     return facts.latest_revenue(load_sources(spark, base).revenue)
 
 
 def attendance_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticket, the customers of its latest check-in and its distinct visit days."""
     return facts.attendance_summary(load_sources(spark, base).attendance)
 
 
 def latest_feed_status(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticket id, the latest status in the external feed and its day."""
     return facts.latest_feed_status(load_sources(spark, base).status_feed)
 
 
 def ticket_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Product, venue, business group, sales channel and booking id per ticket."""
     src = load_sources(spark, base)
     return snapshot.ticket_dimensions(_state(src), src)
 
 
 def ticket_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Purchasing and attending customer ids per ticket, with the check-in fallback."""
     src = load_sources(spark, base)
     return snapshot.ticket_customers(_state(src), src)
 
 
 def monthly_memberships(spark: SparkSession, base: str) -> DataFrame:
+    """The tickets in scope of the membership report."""
     src = load_sources(spark, base)
     return snapshot.monthly_memberships(snapshot.ticket_dimensions(_state(src), src), src.tickets)
 
 
 def cancel_reconciliation(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Cancel date, termination date, reason and days to cancel, reconciled with the feed."""
     src = load_sources(spark, base)
     return snapshot.cancel_reconciliation(_state(src), src, as_of)
 
 
 def status_flags(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Projected retention, current activity and next billing date per ticket id."""
     src = load_sources(spark, base)
     return snapshot.status_flags(_state(src), src, as_of)
 
