@@ -130,3 +130,13 @@ def test_attendance_summary_days_and_latest(spark):
     assert row["checkin_count"] == 2
     assert (row["sk_purchasingcustomer"], row["sk_jumpercustomer"], row["sk_household"]) == (9, 10, None)
     assert row["date_last_checkin"] == date(2024, 2, 3)
+
+
+def test_nth_per_key_keeps_first_rows_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from turnstile.functions.ordering import nth_per_key
+
+    df = spark.createDataFrame([(1, 5), (1, 7), (1, None), (2, 3)], "k int, v int")
+    got = sorted(tuple(r) for r in nth_per_key(df, ["k"], [F.col("v").desc_nulls_last()], 2).collect())
+    assert got == [(1, 5, 2), (1, 7, 1), (2, 3, 1)]

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.functions.ordering import latest_per_key
+
 # Revenue columns in table order, after the record date and booking.
 _REVENUE_TIES = (
     "sk_ticket", "sk_location", "sk_customer", "sk_discount",
@@ -30,10 +32,8 @@ def latest_revenue(revenue: DataFrame) -> DataFrame:
     Ties go to the higher ``sk_booking``, then to higher values of the other
     columns in table order (NULL lowest).
     """
-    top = F.max(F.struct("recorddate", "sk_booking", *_REVENUE_TIES, "amount")).alias("_top")
-    return revenue.groupBy("bookingitemid").agg(top).select(
-        "bookingitemid", *[F.col("_top")[c].alias(c) for c in LATEST_REVENUE_COLUMNS[1:]]
-    )
+    order = ("recorddate", "sk_booking", *_REVENUE_TIES, "amount")
+    return latest_per_key(revenue, ["bookingitemid"], order, LATEST_REVENUE_COLUMNS[1:])
 
 
 def attendance_summary(attendance: DataFrame) -> DataFrame:
@@ -57,11 +57,9 @@ def attendance_summary(attendance: DataFrame) -> DataFrame:
 
 def latest_feed_status(status_feed: DataFrame) -> DataFrame:
     """Per exact ticket id, the status and day of its latest feed row."""
-    latest = F.max(F.struct("eventdate", "newstatus")).alias("_latest")
-    return status_feed.groupBy("ticketid").agg(latest).select(
-        "ticketid",
-        F.col("_latest")["newstatus"].alias("feed_status"),
-        F.to_date(F.col("_latest")["eventdate"]).alias("feed_date"),
+    latest = latest_per_key(status_feed, ["ticketid"], ("eventdate", "newstatus"), ("eventdate", "newstatus"))
+    return latest.select(
+        "ticketid", F.col("newstatus").alias("feed_status"), F.to_date("eventdate").alias("feed_date")
     )
 
 
