@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from turnstile.functions import rules
 from turnstile.functions.columns import anchor_date, as_of_lit, is_monthly, lapse_date
 from turnstile.operators import churn, facts, history, snapshot, state
 from turnstile.session import run_folder
-from turnstile.sources.tables import Sources, load_sources
+from turnstile.sources.tables import KNOWN_ON_SQL, Sources, known_on, load_sources
 
 AsOf = date | str
 
@@ -128,6 +129,17 @@ def member_snapshot(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_
     return snapshot.member_snapshot(load_sources(spark, base), as_of)
 
 
+def point_in_time_snapshot(spark: SparkSession, base: str, as_of: AsOf | None = None) -> DataFrame:
+    """The membership report as it stood on a past date.
+
+    Only rows dated and loaded by the end of ``as_of`` take part (see
+    ``known_on``), and the lapse clock stops on that day, so the result is
+    what a run on that date would have shown, not today's view of it.
+    """
+    day = EARLIER_AS_OF if as_of is None else as_of
+    return snapshot.member_snapshot(known_on(load_sources(spark, base), day), day)
+
+
 def verdict_changes_between(
     spark: SparkSession, base: str, as_of_1: AsOf | None = None, as_of_2: AsOf = rules.DEFAULT_AS_OF
 ) -> DataFrame:
@@ -252,3 +264,12 @@ c AS (
 SELECT c.sk_ticket, CAST(c.creations AS BIGINT) AS creations, s.date_join, s.bookingitemid
 FROM c JOIN ({state.TICKET_STATE_SQL}) s ON s.sk_ticket = c.sk_ticket
 """
+
+# The report over the restricted tables; ``$as_of_1`` is the past report date.
+POINT_IN_TIME_SNAPSHOT_SQL = (
+    "WITH "
+    + string.Template(KNOWN_ON_SQL).substitute(day="${as_of_1}")
+    + "SELECT * FROM ("
+    + string.Template(snapshot.MEMBER_SNAPSHOT_SQL).safe_substitute(as_of="${as_of_1}")
+    + ") s"
+)

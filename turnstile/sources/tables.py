@@ -8,9 +8,11 @@ and filter pushdown reach the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.sources.schemas import TABLE_NAMES, schema_of
 
@@ -47,3 +49,58 @@ class Sources:
 def load_sources(spark: SparkSession, base: str) -> Sources:
     """Lazily read all ten source tables under ``base``."""
     return Sources(**{name: load_table(spark, base, name) for name in TABLE_NAMES})
+
+
+def _not_after(value: Column, bound: Column) -> Column:
+    """True unless ``value`` is known to fall after ``bound`` (a missing value never excludes)."""
+    return F.coalesce(value <= bound, F.lit(True))
+
+
+def _before(value: Column, bound: Column) -> Column:
+    return F.coalesce(value < bound, F.lit(True))
+
+
+def known_on(src: Sources, day: date | str) -> Sources:
+    """The fact tables as they stood at the end of ``day``.
+
+    A row counts when its own date is on or before ``day`` and, for tables
+    that record one, its load time is before the next midnight, so a late
+    load does not leak into a past report. A missing date or load time
+    cannot place the row in time and keeps it, as the current report does.
+    Dimension tables and event types are current: they carry no history.
+    Every condition is a plain column comparison, so Parquet row-group
+    statistics on the dates and load times prune the scans.
+    """
+    end = F.lit(day if isinstance(day, date) else date.fromisoformat(str(day)))
+    next_midnight = F.date_add(end, 1).cast("timestamp_ntz")
+    return replace(
+        src,
+        pass_events=src.pass_events.where(
+            _not_after(F.col("sk_date"), end) & _before(F.col("loaded_at"), next_midnight)
+        ),
+        tickets=src.tickets.where(_not_after(F.col("created_date"), end)),
+        revenue=src.revenue.where(_before(F.col("recorddate"), next_midnight)),
+        attendance=src.attendance.where(
+            _not_after(F.col("sk_date_checkin"), end)
+            & _before(F.col("checkindatetime"), next_midnight)
+            & _before(F.col("loaded_at"), next_midnight)
+        ),
+        status_feed=src.status_feed.where(_before(F.col("eventdate"), next_midnight)),
+    )
+
+
+# The same restriction as DuckDB common table expressions over the catalog
+# views; ``$day`` is the report date. Prefix a statement over the fact
+# tables with ``WITH`` and these to evaluate it as of that day.
+KNOWN_ON_SQL = """
+pass_events AS (SELECT * FROM main.pass_events
+    WHERE coalesce(sk_date <= DATE '$day', true)
+      AND coalesce(loaded_at < DATE '$day' + INTERVAL 1 DAY, true)),
+tickets AS (SELECT * FROM main.tickets WHERE coalesce(created_date <= DATE '$day', true)),
+revenue AS (SELECT * FROM main.revenue WHERE coalesce(recorddate < DATE '$day' + INTERVAL 1 DAY, true)),
+attendance AS (SELECT * FROM main.attendance
+    WHERE coalesce(sk_date_checkin <= DATE '$day', true)
+      AND coalesce(checkindatetime < DATE '$day' + INTERVAL 1 DAY, true)
+      AND coalesce(loaded_at < DATE '$day' + INTERVAL 1 DAY, true)),
+status_feed AS (SELECT * FROM main.status_feed WHERE coalesce(eventdate < DATE '$day' + INTERVAL 1 DAY, true))
+"""
