@@ -9,7 +9,7 @@ and filter pushdown reach the scan.
 from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +51,17 @@ def load_sources(spark: SparkSession, base: str) -> Sources:
     return Sources(**{name: load_table(spark, base, name) for name in TABLE_NAMES})
 
 
-def _not_after(value: Column, bound: Column) -> Column:
-    """True unless ``value`` is known to fall after ``bound`` (a missing value never excludes)."""
-    return F.coalesce(value <= bound, F.lit(True))
+def _not_after(name: str, bound) -> Column:
+    """True unless the column is known to fall after ``bound`` (a missing value never excludes).
+
+    Written as ``IS NULL OR <=`` so the Parquet reader receives it as a
+    pushed filter and skips row groups by their statistics.
+    """
+    return F.col(name).isNull() | (F.col(name) <= F.lit(bound))
 
 
-def _before(value: Column, bound: Column) -> Column:
-    return F.coalesce(value < bound, F.lit(True))
+def _before(name: str, bound) -> Column:
+    return F.col(name).isNull() | (F.col(name) < F.lit(bound))
 
 
 def known_on(src: Sources, day: date | str) -> Sources:
@@ -68,24 +72,20 @@ def known_on(src: Sources, day: date | str) -> Sources:
     load does not leak into a past report. A missing date or load time
     cannot place the row in time and keeps it, as the current report does.
     Dimension tables and event types are current: they carry no history.
-    Every condition is a plain column comparison, so Parquet row-group
-    statistics on the dates and load times prune the scans.
     """
-    end = F.lit(day if isinstance(day, date) else date.fromisoformat(str(day)))
-    next_midnight = F.date_add(end, 1).cast("timestamp_ntz")
+    end = day if isinstance(day, date) else date.fromisoformat(str(day))
+    next_midnight = datetime.combine(end + timedelta(days=1), time())
     return replace(
         src,
-        pass_events=src.pass_events.where(
-            _not_after(F.col("sk_date"), end) & _before(F.col("loaded_at"), next_midnight)
-        ),
-        tickets=src.tickets.where(_not_after(F.col("created_date"), end)),
-        revenue=src.revenue.where(_before(F.col("recorddate"), next_midnight)),
+        pass_events=src.pass_events.where(_not_after("sk_date", end) & _before("loaded_at", next_midnight)),
+        tickets=src.tickets.where(_not_after("created_date", end)),
+        revenue=src.revenue.where(_before("recorddate", next_midnight)),
         attendance=src.attendance.where(
-            _not_after(F.col("sk_date_checkin"), end)
-            & _before(F.col("checkindatetime"), next_midnight)
-            & _before(F.col("loaded_at"), next_midnight)
+            _not_after("sk_date_checkin", end)
+            & _before("checkindatetime", next_midnight)
+            & _before("loaded_at", next_midnight)
         ),
-        status_feed=src.status_feed.where(_before(F.col("eventdate"), next_midnight)),
+        status_feed=src.status_feed.where(_before("eventdate", next_midnight)),
     )
 
 
