@@ -375,6 +375,67 @@ def top_visitors(spark: SparkSession, base: str, top: int = 100) -> DataFrame:
     )
 
 
+def venue_capacity_peaks(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
+    """Per venue, the busiest check-in hours by distinct attendees, with the members' share.
+
+    A slot is one venue, calendar day and hour of check-in. Attendees are
+    the distinct known jumpers (customer key present and not -1) checked in
+    during the slot; members are those among them who came on a ticket in
+    scope of the membership report. Each venue keeps its ``top`` slots by
+    attendees, ties going to the earlier day and hour, for staffing against
+    membership.
+
+    Jumpers are de-duplicated per slot before counting, so both counts are
+    plain aggregates with map-side combine; the per-venue ranking then runs
+    over at most 24 slots per day of history, however many check-ins a
+    venue has.
+    """
+    return capacity_peaks(load_sources(spark, base), top)
+
+
+def capacity_peaks(src: Sources, top: int = 3) -> DataFrame:
+    """The busiest venue slots of ``venue_capacity_peaks`` over already-loaded tables."""
+    dims = snapshot.ticket_dimensions(_state(src), src)
+    scope = (
+        snapshot.monthly_memberships(dims, src.tickets)
+        .select("sk_ticket")
+        .distinct()
+        .withColumn("in_scope", F.lit(1))
+    )
+    jumper = F.col("sk_jumpercustomer")
+    visits = src.attendance.where(F.col("checkindatetime").isNotNull() & jumper.isNotNull() & (jumper != -1))
+    slot = ["sk_location", "day", "hour"]
+    per_jumper = (
+        visits.select(
+            "sk_location",
+            F.to_date("checkindatetime").alias("day"),
+            F.hour("checkindatetime").alias("hour"),
+            "sk_jumpercustomer",
+            "sk_ticket",
+        )
+        .join(scope, "sk_ticket", "left")
+        .groupBy(*slot, "sk_jumpercustomer")
+        .agg(F.max(F.coalesce(F.col("in_scope"), F.lit(0))).alias("member"))
+    )
+    slots = per_jumper.groupBy(*slot).agg(
+        F.count("*").alias("attendees"), F.sum("member").cast("long").alias("member_attendees")
+    )
+    order = Window.partitionBy("sk_location").orderBy(F.col("attendees").desc(), "day", "hour")
+    return (
+        slots.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= top)
+        .select(
+            "sk_location",
+            "rank",
+            "day",
+            "hour",
+            "attendees",
+            "member_attendees",
+            (F.col("member_attendees") / F.col("attendees")).alias("member_share"),
+        )
+    )
+
+
 def survival_curve(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
     """Product-limit (Kaplan-Meier) survival of tenure in days.
 
@@ -662,6 +723,24 @@ SELECT CAST(rank AS INTEGER) AS rank, sk_jumpercustomer, visit_days FROM (
 WHERE rank <= 100
 """
 
+VENUE_CAPACITY_PEAKS_SQL = f"""
+WITH scope AS (SELECT DISTINCT sk_ticket FROM ({MONTHLY_MEMBERSHIPS_SQL}) m),
+v AS (
+  SELECT a.sk_location, CAST(a.checkindatetime AS DATE) AS day, CAST(hour(a.checkindatetime) AS INTEGER) AS hour,
+         a.sk_jumpercustomer, max(CASE WHEN s.sk_ticket IS NOT NULL THEN 1 ELSE 0 END) AS member
+  FROM attendance a LEFT JOIN scope s ON s.sk_ticket = a.sk_ticket
+  WHERE a.checkindatetime IS NOT NULL AND a.sk_jumpercustomer IS NOT NULL AND a.sk_jumpercustomer <> -1
+  GROUP BY 1, 2, 3, 4),
+slots AS (
+  SELECT sk_location, day, hour, CAST(count(*) AS BIGINT) AS attendees, CAST(sum(member) AS BIGINT) AS member_attendees
+  FROM v GROUP BY 1, 2, 3)
+SELECT sk_location, CAST(rank AS INTEGER) AS rank, day, hour, attendees, member_attendees,
+       member_attendees / attendees AS member_share
+FROM (SELECT *, row_number() OVER (PARTITION BY sk_location ORDER BY attendees DESC, day, hour) AS rank
+      FROM slots) r
+WHERE rank <= 3
+"""
+
 SURVIVAL_CURVE_SQL = f"""
 WITH subj AS (
   SELECT CASE WHEN v.cancel_date IS NOT NULL
