@@ -210,6 +210,55 @@ def monthly_dues_collected(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def member_lifetime_dues(spark: SparkSession, base: str) -> DataFrame:
+    """Money taken from each membership cohort: per product and join month.
+
+    Covers the tickets in scope of the membership report. Paid is the sum
+    of initial and recurring payments, refunded the (negative) sum of
+    refunds, over all of a ticket's decoded events, as in
+    ``monthly_dues_collected``; net is their sum. Each ticket's money is
+    aggregated on the event side first (map-side partial sums), so only one
+    row per ticket meets the scope join.
+    """
+    return lifetime_dues(load_sources(spark, base))
+
+
+def lifetime_dues(src: Sources) -> DataFrame:
+    """The cohort totals of ``member_lifetime_dues`` over already-loaded tables."""
+    st = _state(src)
+    scope = (
+        snapshot.monthly_memberships(snapshot.ticket_dimensions(st, src), src.tickets)
+        .select("sk_ticket", "product_name")
+        .distinct()
+    )
+    etype = F.col("eventtype")
+    is_payment = etype.isin(rules.INITIAL, rules.PAY)
+    is_refund = etype == rules.REFUND
+    money = (
+        history.decode_events(src.pass_events, src.event_types)
+        .where(is_payment | is_refund)
+        .groupBy("sk_ticket")
+        .agg(
+            F.sum(F.when(is_payment, F.col("value"))).alias("paid"),
+            F.sum(F.when(is_refund, F.col("value"))).alias("refunded"),
+        )
+    )
+    zero = F.lit(0).cast("decimal(28,2)")
+    paid = F.coalesce(F.sum("paid"), zero)
+    refunded = F.coalesce(F.sum("refunded"), zero)
+    return (
+        scope.join(st.select("sk_ticket", "date_join"), "sk_ticket")
+        .join(money, "sk_ticket", "left")
+        .groupBy("product_name", month_start(F.col("date_join")).alias("cohort_month"))
+        .agg(
+            F.count("*").alias("members"),
+            paid.cast("decimal(28,2)").alias("paid_amount"),
+            refunded.cast("decimal(28,2)").alias("refunded_amount"),
+            (paid + refunded).cast("decimal(28,2)").alias("net_amount"),
+        )
+    )
+
+
 def active_members_by_location(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
     """Members, active members and projected-retained members per venue."""
     src = load_sources(spark, base)
@@ -598,6 +647,25 @@ FROM k JOIN t ON t.cohort_month = k.cohort_month
 GROUP BY 1, 2
 """
 
+MEMBER_LIFETIME_DUES_SQL = f"""
+WITH scope AS (SELECT DISTINCT sk_ticket, product_name FROM ({MONTHLY_MEMBERSHIPS_SQL}) m),
+j AS (SELECT sk_ticket, date_join FROM ({TICKET_STATE_SQL}) s),
+money AS (
+  SELECT sk_ticket,
+         sum(value) FILTER (WHERE eventtype IN {_PAYMENT_TYPES}) AS paid,
+         sum(value) FILTER (WHERE eventtype = 'Refund') AS refunded
+  FROM ({DECODE_EVENTS_SQL}) d
+  WHERE eventtype IN ('Initial Payment', 'Recurring Payment', 'Refund')
+  GROUP BY sk_ticket)
+SELECT s.product_name, {_MONTH.format('j.date_join')} AS cohort_month, CAST(count(*) AS BIGINT) AS members,
+       CAST(coalesce(sum(m.paid), 0) AS DECIMAL(28,2)) AS paid_amount,
+       CAST(coalesce(sum(m.refunded), 0) AS DECIMAL(28,2)) AS refunded_amount,
+       CAST(coalesce(sum(m.paid), 0) + coalesce(sum(m.refunded), 0) AS DECIMAL(28,2)) AS net_amount
+FROM scope s JOIN j ON j.sk_ticket = s.sk_ticket
+LEFT JOIN money m ON m.sk_ticket = s.sk_ticket
+GROUP BY 1, 2
+"""
+
 MONTHLY_DUES_COLLECTED_SQL = f"""
 SELECT loc.locationid, {_MONTH.format('d.sk_date')} AS month,
        CAST(count(*) FILTER (WHERE d.eventtype IN {_PAYMENT_TYPES}) AS BIGINT) AS payments,
