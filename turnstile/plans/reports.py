@@ -259,6 +259,52 @@ def lifetime_dues(src: Sources) -> DataFrame:
     )
 
 
+def member_payment_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Per membership ticket, its longest run of consecutive months with a recurring payment.
+
+    Covers the tickets in scope of the membership report that have at least
+    one dated recurring payment. Events are first reduced to distinct
+    (ticket, month) pairs, so a ticket contributes at most one row per month
+    of history however many events it has; runs are then found as islands
+    (month number minus position in the ticket's month order is constant
+    along a run). Ties between equally long runs go to the earliest.
+    """
+    return payment_streaks(load_sources(spark, base))
+
+
+def payment_streaks(src: Sources) -> DataFrame:
+    """The streaks of ``member_payment_streaks`` over already-loaded tables."""
+    scope = (
+        snapshot.monthly_memberships(snapshot.ticket_dimensions(_state(src), src), src.tickets)
+        .select("sk_ticket")
+        .distinct()
+    )
+    paid = history.decode_events(src.pass_events, src.event_types).where(
+        (F.col("eventtype") == rules.PAY) & F.col("sk_date").isNotNull()
+    )
+    months = paid.select("sk_ticket", month_start(F.col("sk_date")).alias("month")).distinct()
+    index = F.year("month") * 12 + F.month("month")
+    position = F.row_number().over(Window.partitionBy("sk_ticket").orderBy("month"))
+    runs = (
+        months.join(scope, "sk_ticket")
+        .withColumn("_island", index - position)
+        .groupBy("sk_ticket", "_island")
+        .agg(F.count("*").alias("length"), F.min("month").alias("start"), F.max("month").alias("end"))
+    )
+    best = F.min_by(F.struct("start", "end", "length"), F.struct((-F.col("length")).alias("l"), F.col("start")))
+    return (
+        runs.groupBy("sk_ticket")
+        .agg(F.sum("length").alias("paid_months"), best.alias("_best"))
+        .select(
+            "sk_ticket",
+            "paid_months",
+            F.col("_best.length").alias("longest_streak"),
+            F.col("_best.start").alias("streak_start"),
+            F.col("_best.end").alias("streak_end"),
+        )
+    )
+
+
 def active_members_by_location(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
     """Members, active members and projected-retained members per venue."""
     src = load_sources(spark, base)
@@ -666,6 +712,28 @@ LEFT JOIN money m ON m.sk_ticket = s.sk_ticket
 GROUP BY 1, 2
 """
 
+MEMBER_PAYMENT_STREAKS_SQL = f"""
+WITH scope AS (SELECT DISTINCT sk_ticket FROM ({MONTHLY_MEMBERSHIPS_SQL}) m),
+months AS (
+  SELECT DISTINCT d.sk_ticket, {_MONTH.format('d.sk_date')} AS month
+  FROM ({DECODE_EVENTS_SQL}) d JOIN scope s ON s.sk_ticket = d.sk_ticket
+  WHERE d.eventtype = 'Recurring Payment' AND d.sk_date IS NOT NULL),
+islands AS (
+  SELECT sk_ticket, month,
+         year(month) * 12 + month(month) - row_number() OVER (PARTITION BY sk_ticket ORDER BY month) AS island
+  FROM months),
+runs AS (
+  SELECT sk_ticket, CAST(count(*) AS BIGINT) AS length, min(month) AS start, max(month) AS "end"
+  FROM islands GROUP BY sk_ticket, island),
+ranked AS (
+  SELECT *, sum(length) OVER (PARTITION BY sk_ticket) AS paid_months,
+         row_number() OVER (PARTITION BY sk_ticket ORDER BY length DESC, start) AS pick
+  FROM runs)
+SELECT sk_ticket, CAST(paid_months AS BIGINT) AS paid_months, length AS longest_streak,
+       start AS streak_start, "end" AS streak_end
+FROM ranked WHERE pick = 1
+"""
+
 MONTHLY_DUES_COLLECTED_SQL = f"""
 SELECT loc.locationid, {_MONTH.format('d.sk_date')} AS month,
        CAST(count(*) FILTER (WHERE d.eventtype IN {_PAYMENT_TYPES}) AS BIGINT) AS payments,
