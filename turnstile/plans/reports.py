@@ -305,6 +305,43 @@ def payment_streaks(src: Sources) -> DataFrame:
     )
 
 
+STILL_PAUSED = "Still Paused"
+
+
+def pause_length_profile(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
+    """How pauses of membership tickets end, and how long they last, per product.
+
+    Each pause event in a ticket's kept history is followed by the next
+    event in history order (the row ranked one newer); its type is the
+    outcome, or ``Still Paused`` when there is none, in which case the
+    length runs to ``as_of``. Lengths are in days. The next event is found
+    by an equi-join on (ticket, rank), unique per row, so a ticket with a
+    huge history is spread like any other key instead of being ordered in
+    one task.
+    """
+    return pause_lengths(load_sources(spark, base), as_of)
+
+
+def pause_lengths(src: Sources, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
+    """The per-product pause outcomes of ``pause_length_profile`` over already-loaded tables."""
+    scope = (
+        snapshot.monthly_memberships(snapshot.ticket_dimensions(_state(src), src), src.tickets)
+        .select("sk_ticket", "product_name")
+        .distinct()
+    )
+    hist = history.event_history(src.pass_events, src.event_types).select("sk_ticket", "rn", "eventtype", "sk_date")
+    pauses = hist.where(F.col("eventtype") == rules.PAUSED).select(
+        "sk_ticket", (F.col("rn") - 1).alias("rn"), F.col("sk_date").alias("paused_on")
+    )
+    following = hist.select("sk_ticket", "rn", F.col("eventtype").alias("next_type"), F.col("sk_date").alias("ended_on"))
+    joined = pauses.join(scope, "sk_ticket").join(following, ["sk_ticket", "rn"], "left")
+    still = F.col("next_type").isNull()
+    days = F.datediff(F.when(still, as_of_lit(as_of)).otherwise(F.col("ended_on")), F.col("paused_on"))
+    return joined.groupBy("product_name", F.coalesce("next_type", F.lit(STILL_PAUSED)).alias("outcome")).agg(
+        F.count("*").alias("pauses"), F.avg(days).alias("avg_days"), F.max(days).alias("max_days")
+    )
+
+
 def active_members_by_location(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
     """Members, active members and projected-retained members per venue."""
     src = load_sources(spark, base)
@@ -734,6 +771,21 @@ SELECT sk_ticket, CAST(paid_months AS BIGINT) AS paid_months, length AS longest_
 FROM ranked WHERE pick = 1
 """
 
+PAUSE_LENGTH_PROFILE_SQL = f"""
+WITH scope AS (SELECT DISTINCT sk_ticket, product_name FROM ({MONTHLY_MEMBERSHIPS_SQL}) m),
+h AS ({EVENT_HISTORY_SQL}),
+p AS (SELECT sk_ticket, rn, sk_date FROM h WHERE eventtype = 'Paused'),
+j AS (
+  SELECT s.product_name, n.eventtype AS next_type,
+         CASE WHEN n.sk_ticket IS NULL THEN date_diff('day', p.sk_date, DATE '$as_of')
+              ELSE date_diff('day', p.sk_date, n.sk_date) END AS days
+  FROM p JOIN scope s ON s.sk_ticket = p.sk_ticket
+  LEFT JOIN h n ON n.sk_ticket = p.sk_ticket AND n.rn = p.rn - 1)
+SELECT product_name, coalesce(next_type, 'Still Paused') AS outcome, CAST(count(*) AS BIGINT) AS pauses,
+       avg(days) AS avg_days, CAST(max(days) AS INTEGER) AS max_days
+FROM j GROUP BY 1, 2
+"""
+
 MONTHLY_DUES_COLLECTED_SQL = f"""
 SELECT loc.locationid, {_MONTH.format('d.sk_date')} AS month,
        CAST(count(*) FILTER (WHERE d.eventtype IN {_PAYMENT_TYPES}) AS BIGINT) AS payments,
