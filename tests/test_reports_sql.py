@@ -17,6 +17,7 @@ REPORTS = [
     "first_visit_lag", "top_visitors", "survival_curve", "feed_event_disagreement",
     "member_reactivations", "dues_at_risk", "venue_capacity_peaks",
     "member_lifetime_dues", "member_payment_streaks", "pause_length_profile",
+    "location_transfer_flows",
 ]
 QUALITY = [
     "source_load_validation", "pass_events_quarantine", "orphan_keys_report", "ticket_key_conflicts",

@@ -342,6 +342,48 @@ def pause_lengths(src: Sources, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def location_transfer_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Members whose home venue changed from one month to the next, per pair of venues.
+
+    Only check-ins on tickets in scope of the membership report by a known
+    jumper (key present and not -1) count. A member's home venue in a
+    month is the venue of most check-ins that month (ties: lowest venue
+    key). A move is a member whose home in ``month`` differs from the
+    previous calendar month's. Check-ins are first counted per (member,
+    month, venue); months are paired by an equi-join on (member, month),
+    which is unique per row, so no member's history is gathered in one
+    task.
+    """
+    return transfer_flows(load_sources(spark, base))
+
+
+def transfer_flows(src: Sources) -> DataFrame:
+    """The venue-to-venue moves of ``location_transfer_flows`` over already-loaded tables."""
+    scope = (
+        snapshot.monthly_memberships(snapshot.ticket_dimensions(_state(src), src), src.tickets)
+        .select("sk_ticket")
+        .distinct()
+    )
+    jumper = F.col("sk_jumpercustomer")
+    visits = src.attendance.where(
+        F.col("sk_date_checkin").isNotNull() & F.col("sk_location").isNotNull() & jumper.isNotNull() & (jumper != -1)
+    )
+    counts = (
+        visits.join(scope, "sk_ticket")
+        .groupBy("sk_jumpercustomer", month_start(F.col("sk_date_checkin")).alias("month"), "sk_location")
+        .agg(F.count("*").alias("checkins"))
+    )
+    pick = F.struct((-F.col("checkins")).alias("n"), F.col("sk_location").alias("loc"))
+    home = counts.groupBy("sk_jumpercustomer", "month").agg(F.min_by("sk_location", pick).alias("home"))
+    before = home.select(
+        "sk_jumpercustomer", F.add_months("month", 1).alias("month"), F.col("home").alias("from_location")
+    )
+    moves = before.join(home, ["sk_jumpercustomer", "month"]).where(F.col("from_location") != F.col("home"))
+    return moves.groupBy("month", "from_location", F.col("home").alias("to_location")).agg(
+        F.count("*").alias("members")
+    )
+
+
 def active_members_by_location(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
     """Members, active members and projected-retained members per venue."""
     src = load_sources(spark, base)
@@ -786,6 +828,24 @@ SELECT product_name, coalesce(next_type, 'Still Paused') AS outcome, CAST(count(
 FROM j GROUP BY 1, 2
 """
 
+LOCATION_TRANSFER_FLOWS_SQL = f"""
+WITH scope AS (SELECT DISTINCT sk_ticket FROM ({MONTHLY_MEMBERSHIPS_SQL}) m),
+c AS (
+  SELECT a.sk_jumpercustomer AS jumper, {_MONTH.format('a.sk_date_checkin')} AS month, a.sk_location, count(*) AS n
+  FROM attendance a JOIN scope s ON s.sk_ticket = a.sk_ticket
+  WHERE a.sk_date_checkin IS NOT NULL AND a.sk_location IS NOT NULL
+    AND a.sk_jumpercustomer IS NOT NULL AND a.sk_jumpercustomer <> -1
+  GROUP BY 1, 2, 3),
+home AS (
+  SELECT jumper, month, sk_location FROM (
+    SELECT *, row_number() OVER (PARTITION BY jumper, month ORDER BY n DESC, sk_location) AS k FROM c) x
+  WHERE k = 1)
+SELECT b.month, a.sk_location AS from_location, b.sk_location AS to_location, CAST(count(*) AS BIGINT) AS members
+FROM home a JOIN home b ON b.jumper = a.jumper AND b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE)
+WHERE a.sk_location <> b.sk_location
+GROUP BY 1, 2, 3
+"""
+
 MONTHLY_DUES_COLLECTED_SQL = f"""
 SELECT loc.locationid, {_MONTH.format('d.sk_date')} AS month,
        CAST(count(*) FILTER (WHERE d.eventtype IN {_PAYMENT_TYPES}) AS BIGINT) AS payments,
