@@ -74,11 +74,16 @@ def add_fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, fingerprint long")
 
 
+def _shifted(function: str, bits: Column, places: Column) -> Column:
+    """A shift by a column; the functions of the same names take only a number."""
+    return F.call_function(function, bits, places)
+
+
 def segment_popcounts(bits: Column) -> Column:
     """Set bits of each 4-bit segment, in the same 4 bits of the result."""
-    pairs = bits - F.shiftrightunsigned(bits, 1).bitwiseAND(F.lit(0x5555555555555555))
-    low = F.lit(0x3333333333333333)
-    return pairs.bitwiseAND(low) + F.shiftrightunsigned(pairs, 2).bitwiseAND(low)
+    ones = F.lit(0x1111111111111111)
+    first, second, third, fourth = (F.shiftrightunsigned(bits, place).bitwiseAND(ones) for place in range(SEGMENT_BITS))
+    return first + second + third + fourth
 
 
 def _cells(prints: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def _cells(prints: DataFrame) -> DataFrame:
         for step in (1, -1):
             move = F.lit(step << (SEGMENT_BITS * segment)).cast("long")
             steps.append(F.struct(F.lit(segment).alias("segment"), F.lit(step).alias("step"), move.alias("move")))
-    count = F.shiftrightunsigned("point", F.col("to.segment") * SEGMENT_BITS).bitwiseAND(F.lit(15))
+    count = _shifted("shiftrightunsigned", F.col("point"), F.col("to.segment") * SEGMENT_BITS).bitwiseAND(F.lit(15))
     inside = F.col("to.segment").isNull() | ((count + F.col("to.step")).between(0, SEGMENT_BITS))
     return (
         prints.withColumn("point", segment_popcounts(F.col("fingerprint")))
@@ -114,8 +119,8 @@ def near_links(prints: DataFrame) -> DataFrame:
     close = cells.join(shared, "cell", "left_semi")
     bits = F.explode(F.sequence(F.lit(0), F.when(F.col("segment").isNull(), 0).otherwise(SEGMENT_BITS - 1)))
     place = F.coalesce(F.col("segment"), F.lit(0)) * SEGMENT_BITS + F.col("bit")
-    flip = F.shiftleft(F.lit(1).cast("long"), place)
-    is_set = F.shiftrightunsigned("fingerprint", place).bitwiseAND(F.lit(1)) == 1
+    flip = _shifted("shiftleft", F.lit(1).cast("long"), place)
+    is_set = _shifted("shiftrightunsigned", F.col("fingerprint"), place).bitwiseAND(F.lit(1)) == 1
     meeting = (
         close.withColumn("bit", bits)
         .where(F.col("segment").isNull() | (is_set == (F.col("step") < 0)))
