@@ -85,8 +85,8 @@ def train_machine(rows: np.ndarray, sides: np.ndarray, penalty: float = 1e-4, st
     weights = ahead = np.zeros(rows.shape[1])
     rate = 1 / (4 + penalty)
     for step in range(steps):
-        slack = np.maximum(0, 1 - sides * (rows @ ahead))
-        moved = ahead - rate * (penalty * ahead - 2 * (rows.T @ (share * sides * slack)))
+        slack = np.maximum(0, 1 - sides * (rows @ ahead.astype(rows.dtype)))
+        moved = ahead - rate * (penalty * ahead - 2 * (rows.T @ (share * sides * slack).astype(rows.dtype)))
         ahead = moved + step / (step + 3) * (moved - weights)
         weights = moved
     return weights
