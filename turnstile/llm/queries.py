@@ -7,13 +7,30 @@ operator found.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import decontamination, language_id, sharding, simhash_dedup, source_mixing
+from turnstile.llm import (
+    decontamination,
+    hidden_markov,
+    language_id,
+    personal_data,
+    secret_scan,
+    sharding,
+    simhash_dedup,
+    source_mixing,
+    token_counts,
+    vector_search,
+)
 from turnstile.llm.staging import read_table, store
 
 SHARDS = 8
+#: Every row whose id is divisible by this is a query of the vector search.
+QUERY_STEP = 50
+#: What masks an e-mail address, and what it looks like.
+MAIL_MASK, MAIL_PATTERN = "<mail>", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -66,3 +83,87 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix by source weights takes from every document."""
     return source_mixing.mix_sources(read_table(spark, base, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five rows of ``embeddings`` with the highest inner product for each query row."""
+    vectors = vector_search.integer_vectors(read_table(spark, base, "embeddings"), "embedding")
+    vectors = vectors.select("vec_id", F.col("embedding").alias("vector"))
+    return vector_search.top_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def masked_token_counts(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document before and after e-mail addresses are masked.
+
+    ``vocabulary`` is a rank file; by default one in the folder that
+    ``TOKENIZER_DIR`` names. ``n_encoded`` says how many characters the second
+    count had to encode.
+    """
+    ranks = token_counts.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    documents = read_table(spark, base, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(documents, ranks).withColumns(
+        {"edits": token_counts.replacements(F.col("text"), MAIL_PATTERN, MAIL_MASK), "tokens_before": F.col("n_tokens")}
+    )
+    return token_counts.apply_edits(counted, ranks).select(
+        "doc_id",
+        "tokens_before",
+        F.col("n_tokens").alias("tokens_after"),
+        F.coalesce(F.size("edits"), F.lit(0)).alias("n_edits"),
+        "n_encoded",
+    )
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Probability of every document under word counts and under a hidden Markov model.
+
+    A fifth of the documents is held out from training.
+    """
+    documents = read_table(spark, base, "documents").select("doc_id", in_fold(1, 5).alias("held_out"), "text")
+    training = documents.where("not held_out")
+    counts = store(hidden_markov.count_words(training), "word-counts")
+    vocabulary = hidden_markov.read_vocabulary(counts, training.select("doc_id").count())
+    encoded = store(hidden_markov.encode(documents, vocabulary), "word-symbols")
+    model = hidden_markov.train(encoded.where("not held_out"), vocabulary)
+    return hidden_markov.score(encoded, counts, vocabulary, model).withColumn("train_tokens", F.lit(vocabulary.total).cast("long"))
+
+
+def _span_list(spans: Column, kind: str) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s[kind], s["start"], s["end"])), ",")
+
+
+def _count_kind(spans: Column, field: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s[field] == kind)).cast("long")
+
+
+def secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in every document, scanned through a new ledger of contents."""
+    versions = read_table(spark, base, "documents").select(F.col("doc_id").alias("path"), "text")
+    ledger = store(secret_scan.scan_unseen(versions, spark.createDataFrame([], secret_scan.LEDGER)), "secret-ledger")
+    found, kinds = F.col("found"), ("assign", "access", "hex")
+    base_spans = F.filter(found, lambda s: s["rule"].isin(*kinds))
+    return secret_scan.findings(versions, ledger).select(
+        F.col("path").alias("doc_id"),
+        *(_count_kind(found, "rule", kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_span_list(base_spans, "rule"), 256).alias("base_sha256"),
+        _span_list(found, "rule").alias("spans"),
+    )
+
+
+def private_details(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: what the rules find, and what the trained field adds."""
+    documents = read_table(spark, base, "documents").select("doc_id", "text")
+    examples = personal_data.label_passages(documents).collect()
+    field = personal_data.train([(r["words"], r["labels"]) for r in examples])
+    sure, more = F.col("rule_spans"), F.col("more_spans")
+    order = F.create_map(*(F.lit(x) for i, kind in enumerate(personal_data.KINDS) for x in (kind, i)))
+    keyed = F.transform(
+        F.concat(sure, more),
+        lambda s: F.struct(order[s["kind"]].alias("order"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")),
+    )
+    return personal_data.find_personal_data(documents, field).select(
+        "doc_id",
+        *(_count_kind(sure, "kind", kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(_span_list(sure, "kind"), 256).alias("base_sha256"),
+        _span_list(F.array_sort(keyed), "kind").alias("spans"),
+    )
