@@ -8,6 +8,7 @@ folder under the system temporary directory.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -50,9 +51,16 @@ def apply_job_settings(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one if unset."""
+    """The session's checkpoint folder; a local session without one gets a fresh local folder.
+
+    Executors on other machines can't see such a folder, so a cluster session
+    must name a shared one.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master!r} share")
         root = tempfile.mkdtemp(prefix="turnstile-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
