@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -87,9 +88,22 @@ class Vocabulary:
 
 
 def read_vocabulary(counts: DataFrame, ends: int, frequent: int = FREQUENT) -> Vocabulary:
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
-    return Vocabulary([(bytes(r["word"]), r["n"]) for r in top], total + ends, distinct + (ends > 0), ends)
+    """The vocabulary of a word count, with at most ``frequent`` frequent words.
+
+    Words are grouped into levels of frequency, and the highest levels that fit
+    are read. So tasks send only those words, however many words they hold.
+    """
+    levels = (
+        counts.groupBy(F.floor(F.log2("n") * 16).alias("level"))
+        .agg(F.min("n").alias("least"), F.sum("n").alias("total"), F.count("*").alias("words"))
+        .orderBy(F.desc("level"))
+        .collect()
+    )
+    total, distinct = sum(r["total"] for r in levels), sum(r["words"] for r in levels)
+    fitting = [r["least"] for r, words in zip(levels, accumulate(r["words"] for r in levels), strict=True) if words <= frequent]
+    top = counts.where(F.col("n") >= fitting[-1]).collect() if fitting else []
+    ordered = sorted((-r["n"], bytes(r["word"])) for r in top)
+    return Vocabulary([(word, -n) for n, word in ordered], total + ends, distinct + (ends > 0), ends)
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
