@@ -5,12 +5,14 @@ All tickets, customers, products and bookings here are made up for the test.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tests.conftest import make_sources
 from tests.test_scenarios import EVENT_TYPES
 from turnstile.operators import churn, facts, snapshot, state
+from turnstile.plans import quality
+from turnstile.session import run_folder
 
 AS_OF = date(2024, 4, 30)
 LOADED = datetime(2024, 5, 1)
@@ -140,3 +142,25 @@ def test_nth_per_key_keeps_first_rows_in_order(spark):
     df = spark.createDataFrame([(1, 5), (1, 7), (1, None), (2, 3)], "k int, v int")
     got = sorted(tuple(r) for r in nth_per_key(df, ["k"], [F.col("v").desc_nulls_last()], 2).collect())
     assert got == [(1, 5, 2), (1, 7, 1), (2, 3, 1)]
+
+
+def test_average_dues_are_rounded_once(spark):
+    # Made-up payments whose mean, 1.00499975, is just under half a cent.
+    start = date(2000, 1, 1)
+    cents = [100] * 10_001 + [101] * 10_000
+    events = [(1, 10, 1, start, "09:00:00", None, 0, datetime(2024, 5, 1))]
+    events += [
+        (1, 10, 3, start + timedelta(days=i % 400), "10:00:00", Decimal(c) / 100, 0, datetime(2024, 5, 1))
+        for i, c in enumerate(cents)
+    ]
+    src = make_sources(spark, {"pass_events": events, "event_types": EVENT_TYPES})
+    assert state.ticket_state(src.pass_events, src.event_types).first()["recurr_avg_dues"] == Decimal("1.00")
+
+
+def test_clean_events_need_no_quarantine(spark):
+    events = [(1, 10, 1, date(2024, 1, 1), "09:00:00", None, 0, datetime(2024, 1, 1))]
+    src = make_sources(spark, {"pass_events": events, "event_types": EVENT_TYPES})
+    clean, quarantined = quality.write_quarantine(src, run_folder(spark, "quarantine_test"))
+    assert spark.read.parquet(quarantined).count() == 0
+    assert spark.read.parquet(clean).columns == src.pass_events.columns
+    assert spark.read.parquet(clean).count() == 1

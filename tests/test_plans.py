@@ -1,9 +1,10 @@
-"""Plan shape: one shuffle to the state, no Python in the plans, no products."""
+"""Plan shape: large tickets are spread, no Python in the plans, no products."""
 
 from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from turnstile.operators import snapshot, state
 from turnstile.plans import reports
@@ -17,11 +18,15 @@ def formatted(df) -> str:
     return buf.getvalue()
 
 
-def test_ticket_state_reads_events_once_with_one_exchange(spark, sf001):
+def test_no_task_gets_all_events_of_a_ticket(spark, sf001):
     src = load_sources(spark, sf001)
     text = formatted(state.ticket_state(src.pass_events, src.event_types))
-    assert text.count("pass_events.parquet") == 1
-    assert text.count("Arguments: hashpartitioning(") == 1
+    assert text.count("pass_events.parquet") == 2
+    # Sorted streams of events are split by month; only one row per month or ticket meets by ticket alone.
+    by_ticket = [line for line in text.splitlines() if re.search(r"hashpartitioning\(sk_ticket#\d+L?, \d+\)", line)]
+    by_month = [line for line in text.splitlines() if re.search(r"hashpartitioning\(sk_ticket#\d+L?, _month#\d+", line)]
+    assert len(by_ticket) == 2
+    assert by_month
 
 
 def test_no_python_or_cartesian_in_report(spark, sf001):

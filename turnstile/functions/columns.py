@@ -62,15 +62,6 @@ def feed_closed(status: str = "feed_status") -> Column:
     return F.coalesce(F.col(status).isin(*rules.CLOSED_FEED_STATUSES), F.lit(False))
 
 
-def desc_key(*cols: str | Column) -> Column:
-    """Sort key whose ``max`` is the first row of a descending, nulls-last order.
-
-    Struct comparison ranks a NULL field below any value, so the maximum
-    prefers non-NULL values at every level.
-    """
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
-
-
 def asc_key(*cols: str) -> Column:
     """Sort key whose ``min`` is the first row of an ascending, nulls-last order."""
     parts: list[Column] = []

@@ -5,20 +5,20 @@ cancelled; a cancel is only *effective* when no recurring payment and no
 upgrade happened on or after its day. Events later than the latest
 effective cancel are cut from the history that every per-ticket fact uses.
 
-Plan shape: the ranked history shuffles the events once by ``sk_ticket``
-and sorts each partition once; the marks, the cut and the rank are window
-expressions over that one sorted stream. The stand-alone reports on marks
-and cuts use a hash aggregate with map-side combine instead.
+Plan shape: the ranked history shuffles the events by ticket and month, so
+no task holds all events of a very large ticket. Marks, cuts and the counts
+of newer events come from a table with one row per ticket and month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions import rules
 from turnstile.functions.columns import event_datetime
-from turnstile.session import checkpoint_root
 
 DECODED_COLUMNS = (
     "sk_ticket", "bookingitemid", "sk_eventtype", "eventtype", "sk_date", "sk_time",
@@ -32,6 +32,9 @@ HISTORY_ORDER = (
     "flag_refunded", "sk_time", "sk_date",
 )
 
+# Stands for the month of events without a timestamp, which rank last.
+NO_MONTH = date(1000, 1, 1)
+
 
 def decode_events(pass_events: DataFrame, event_types: DataFrame, *extra: str) -> DataFrame:
     """Attach type name, active flag and tie rank; combine date and time.
@@ -99,7 +102,7 @@ def truncate_after_cancel(decoded: DataFrame, marks: DataFrame | None = None) ->
 
     An event without a timestamp survives only when the ticket has no cut.
     This form joins the per-ticket cut from ``activity_marks`` back to the
-    events; ``ranked_history`` does the same in one pass with windows.
+    events.
     """
     marks = activity_marks(decoded) if marks is None else marks
     cuts = marks.select("sk_ticket", "effective_cancel_datetime")
@@ -137,118 +140,65 @@ def post_cancel_events(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_window() -> Window:
-    return Window.partitionBy("sk_ticket").orderBy(
-        *[F.col(c).desc_nulls_last() for c in HISTORY_ORDER]
-    )
-
-
-def history_window() -> Window:
-    """Per-ticket window in newest-first order."""
-    return _ordered_window()
-
-
-# A ticket with at least this many events is ranked on the split path.
-HOT_TICKET_EVENTS = 1_000_000
-# At most this many hot tickets are split; any others stay on the window path.
-MAX_HOT_TICKETS = 100_000
+def history_window(*keys: str) -> Window:
+    """Newest-first order of events within a ticket, and within further ``keys`` if named."""
+    return Window.partitionBy("sk_ticket", *keys).orderBy(*[F.col(c).desc_nulls_last() for c in HISTORY_ORDER])
 
 
-def hot_tickets(decoded: DataFrame, min_events: int = HOT_TICKET_EVENTS) -> list[int]:
-    """Tickets estimated from a sample to hold at least ``min_events`` events.
+def _kept_by_month(placed: DataFrame) -> DataFrame:
+    """Per ticket and ``_month``: the ticket's cut, and how many newer events it keeps (``_newer``).
 
-    The sample keeps about 100 rows of a ticket at the threshold, and a
-    ticket qualifies from half of that, so a hot ticket is found with near
-    certainty. The list is bounded by twice the row count over
-    ``min_events`` (and by ``MAX_HOT_TICKETS``); a ticket wrongly taken as
-    hot is still ranked exactly, only by the slower path.
+    The cut is a cancel's own time, so each month counts its events up to its
+    last cancel beforehand. The windows over a ticket's months run on one row
+    per month, however many events the ticket has.
     """
-    fraction = min(1.0, 100.0 / min_events)
-    floor = max(1.0, min_events * fraction / 2)
-    sampled = decoded.select("sk_ticket")
-    if fraction < 1.0:
-        sampled = sampled.sample(fraction=fraction, seed=17)
-    counts = sampled.groupBy("sk_ticket").count().where(F.col("count") >= floor)
-    return [r["sk_ticket"] for r in counts.select("sk_ticket").limit(MAX_HOT_TICKETS).collect()]
-
-
-def _split_ranked(spark: SparkSession, heavy: DataFrame) -> DataFrame:
-    """Cut and rank the events of a few very large tickets across many tasks.
-
-    Marks are a map-side-combined aggregate; the cut is joined from a
-    broadcast of one row per hot ticket. The kept rows are range-partitioned
-    on (ticket, history order), which splits a hot ticket over several
-    partitions (a random last key spreads even a run of identical copies),
-    and numbered by their position in their sorted partition plus the rows
-    of that ticket in earlier partitions. The positioned rows are
-    checkpointed so the partition assignment is fixed for both uses.
-    """
-    cuts = activity_marks(heavy).select("sk_ticket", "effective_cancel_datetime")
-    kept = heavy.join(F.broadcast(cuts), "sk_ticket").where(_kept()).drop("effective_cancel_datetime")
-    order = [F.col("sk_ticket").asc(), *[F.col(c).desc_nulls_last() for c in HISTORY_ORDER]]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = (
-        kept.repartitionByRange(parts, *order, F.rand(17))
-        .sortWithinPartitions(*order)
-        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos"))
-        .checkpoint()
+    month, ticket = Window.partitionBy("sk_ticket", "_month"), Window.partitionBy("sk_ticket")
+    marks = _mark_columns()
+    months = (
+        placed.select("sk_ticket", "_month", "eventtype", "sk_date", "sk_datetime")
+        .withColumn("_own_cancel", marks["_last_cancel"].over(month))
+        .groupBy("sk_ticket", "_month")
+        .agg(
+            *[c.alias(n) for n, c in marks.items()],
+            F.count("*").alias("_events"),
+            F.count(F.when(F.col("sk_datetime") <= F.col("_own_cancel"), F.lit(1))).alias("_to_cancel"),
+        )
     )
-    earlier = Window.partitionBy("sk_ticket").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    spans = (
-        placed.groupBy("_pid", "sk_ticket")
-        .agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    whole = months.withColumn("_own_cancel", F.col("_last_cancel")).withColumns({n: F.max(n).over(ticket) for n in marks})
+    cut = F.col("effective_cancel_datetime")
+    before_cut = (F.col("_month") != F.lit(NO_MONTH)) & (F.col("_month") <= cut.cast("date"))
+    kept = F.when(cut.isNull(), F.col("_events")).when(F.col("_own_cancel") == cut, F.col("_to_cancel"))
+    newer = ticket.orderBy(F.desc("_month")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        whole.withColumn("effective_cancel_datetime", effective_cut())
+        .withColumn("_kept", kept.when(before_cut, F.col("_events")).otherwise(0))
+        .withColumn("_newer", F.coalesce(F.sum("_kept").over(newer), F.lit(0)))
+        .where("_kept > 0")
+        .select("sk_ticket", "_month", "effective_cancel_datetime", "_newer")
     )
-    # spans has one row per (partition, hot ticket): bounded by partitions x hot tickets.
-    ranked = placed.join(F.broadcast(spans), ["_pid", "sk_ticket"])
-    rn = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
-    return ranked.select(*heavy.columns, rn.alias("rn"))
 
 
-def ranked_history(decoded: DataFrame, hot_ticket_events: int | None = HOT_TICKET_EVENTS) -> DataFrame:
+def ranked_history(decoded: DataFrame) -> DataFrame:
     """Cut and rank the decoded events, newest first per ticket (``rn``).
 
-    Ordinary tickets take one shuffle and one sort: the marks are
-    whole-partition window aggregates over the same ordered window that
-    numbers the rows, so Spark shuffles the events by ``sk_ticket`` once,
-    sorts each partition once by ticket and history order, and evaluates
-    marks, cut and ``rn`` in that sorted stream. Tickets found by
-    ``hot_tickets`` (skipped when ``hot_ticket_events`` is None) are ranked
-    on a split path so that no single task sorts a huge ticket.
+    Events are ranked within each month of a ticket, and the number of kept
+    events in its newer months is added. So the events are shuffled by ticket
+    and month, and a ticket with a large share of the log is spread over as
+    many tasks as it has months.
     """
-    hot = [] if hot_ticket_events is None else hot_tickets(decoded, hot_ticket_events)
-    if not hot:
-        return _window_ranked(decoded)
-    spark = decoded.sparkSession
-    checkpoint_root(spark)
-    keys = F.broadcast(spark.createDataFrame([(k,) for k in hot], "sk_ticket bigint"))
-    normal = _window_ranked(decoded.join(keys, "sk_ticket", "left_anti"))
-    heavy = decoded.join(keys, "sk_ticket", "left_semi")
-    return normal.unionByName(_split_ranked(spark, heavy).select(*normal.columns))
-
-
-def _window_ranked(decoded: DataFrame) -> DataFrame:
-    whole = _ordered_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = decoded.select(
-        "*", *[c.over(whole).alias(n) for n, c in _mark_columns().items()]
-    ).withColumn("effective_cancel_datetime", effective_cut())
-    kept = marked.where(_kept())
-    return kept.withColumn("rn", F.row_number().over(_ordered_window())).drop(
-        "last_recurr_pay_date", "last_upgrade_date", "_last_cancel", "effective_cancel_datetime"
+    month = F.coalesce(F.trunc("sk_datetime", "month"), F.lit(NO_MONTH))
+    placed = decoded.withColumn("_month", month)
+    rank = F.row_number().over(history_window("_month")) + F.col("_newer")
+    return (
+        placed.join(_kept_by_month(placed), ["sk_ticket", "_month"])
+        .where(_kept())
+        .select(*decoded.columns, rank.cast("int").alias("rn"))
     )
 
 
-def rank_events(kept: DataFrame) -> DataFrame:
-    """Number each ticket's events from 1, newest first (``rn``)."""
-    return kept.withColumn("rn", F.row_number().over(history_window()))
-
-
-def event_history(
-    pass_events: DataFrame, event_types: DataFrame, hot_ticket_events: int | None = HOT_TICKET_EVENTS
-) -> DataFrame:
+def event_history(pass_events: DataFrame, event_types: DataFrame) -> DataFrame:
     """Decoded, cut and ranked events: one row per kept event with ``rn``."""
-    decoded = decode_events(pass_events, event_types)
-    return ranked_history(decoded, hot_ticket_events).select(*DECODED_COLUMNS, "rn")
+    return ranked_history(decode_events(pass_events, event_types)).select(*DECODED_COLUMNS, "rn")
 
 
 DECODE_EVENTS_SQL = """

@@ -1,19 +1,19 @@
 """Per-ticket state: last and previous event, join, dues, refunds, upgrade.
 
 All facts come from the ranked history in one ``groupBy('sk_ticket')`` of
-conditional aggregates. The history is already hash-partitioned by ticket,
-so the aggregate adds no shuffle: the whole state costs one exchange of the
-events and one sort.
+conditional aggregates, which combine before the shuffle.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions import rules
 from turnstile.functions.columns import asc_key, distinct_count_or_null
-from turnstile.operators.history import EVENT_HISTORY_SQL, HOT_TICKET_EVENTS, decode_events, ranked_history
+from turnstile.operators.history import EVENT_HISTORY_SQL, decode_events, ranked_history
 
 STATE_COLUMNS = (
     "sk_ticket", "last_active", "last_sk_event", "last_event", "last_sk_date",
@@ -27,6 +27,14 @@ def _cents(value) -> F.Column:
     return F.round(value, 2).cast("decimal(18,2)")
 
 
+def _mean_in_cents(total: str, count: str) -> F.Column:
+    """The mean of an exact sum, rounded once: half a cent goes away from zero."""
+    cents = (F.abs(F.col(total)) * 100).cast("long")
+    twice = F.nullif(F.col(count) * 2, F.lit(0))
+    whole = F.call_function("div", cents * 2 + F.col(count), twice)
+    return (F.signum(F.col(total)).cast("int") * whole * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+
+
 def ticket_state_from_history(history: DataFrame) -> DataFrame:
     """One row per ticket of a ranked history (with ``rn``)."""
     etype = F.col("eventtype")
@@ -48,7 +56,8 @@ def ticket_state_from_history(history: DataFrame) -> DataFrame:
         F.min(F.when(etype == rules.CREATE, asc_key("sk_datetime", "sk_date", "bookingitemid"))).alias("_join"),
         F.min(F.when(etype == rules.INITIAL, asc_key("sk_datetime", "value"))).alias("_initial"),
         distinct_count_or_null(F.when(is_pay, F.col("sk_date")), is_pay).alias("recurr_pay_count"),
-        F.avg(F.when(is_pay, F.col("value"))).alias("_avg_dues"),
+        F.sum(F.when(is_pay, F.col("value"))).alias("_dues"),
+        F.count(F.when(is_pay, F.col("value"))).alias("_payments"),
         F.max(F.when(is_pay, F.col("sk_date"))).alias("recurr_last_pay_date"),
         F.max(F.when(is_refund, F.col("sk_date"))).alias("date_last_refund"),
         distinct_count_or_null(F.when(is_refund, F.col("sk_date")), is_refund).alias("refund_count"),
@@ -60,7 +69,7 @@ def ticket_state_from_history(history: DataFrame) -> DataFrame:
         F.col("_join")["bookingitemid"].alias("bookingitemid"),
         _cents(F.col("_initial")["value"]).alias("pay_initial"),
         "recurr_pay_count",
-        _cents(F.col("_avg_dues")).alias("recurr_avg_dues"),
+        _mean_in_cents("_dues", "_payments").alias("recurr_avg_dues"),
         "recurr_last_pay_date",
         F.when(F.col("last_event").isin(*rules.UPGRADE_TYPES), F.col("last_sk_date")).alias("date_upgrade"),
         "date_last_refund",
@@ -68,12 +77,10 @@ def ticket_state_from_history(history: DataFrame) -> DataFrame:
     )
 
 
-def ticket_state(
-    pass_events: DataFrame, event_types: DataFrame, hot_ticket_events: int | None = HOT_TICKET_EVENTS
-) -> DataFrame:
+def ticket_state(pass_events: DataFrame, event_types: DataFrame) -> DataFrame:
     """Decode, cut, rank and summarize the events into one row per ticket."""
     decoded = decode_events(pass_events, event_types)
-    return ticket_state_from_history(ranked_history(decoded, hot_ticket_events))
+    return ticket_state_from_history(ranked_history(decoded))
 
 
 # Money mean in integer cents, rounded half away from zero, so the check

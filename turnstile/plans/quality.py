@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, ShortType, ByteType
 
 from turnstile.functions.columns import is_monthly
-from turnstile.operators import history
 from turnstile.session import run_folder
 from turnstile.sources.schemas import TABLE_NAMES, first_column, schema_of
-from turnstile.sources.tables import load_sources, load_table, table_path
+from turnstile.sources.tables import Sources, load_sources, load_table, table_path
 
 _INTEGRAL_WIDTH = {ByteType(): 1, ShortType(): 2, IntegerType(): 4, LongType(): 8}
 
@@ -89,23 +88,23 @@ def split_pass_events(pass_events: DataFrame, event_types: DataFrame) -> DataFra
     return tagged.select(*pass_events.columns, quarantine_reason().alias("reason"))
 
 
-def write_quarantine(spark: SparkSession, base: str, out: str) -> tuple[str, str]:
-    """Write usable and quarantined events in one pass; return both folder paths.
+def write_quarantine(src: Sources, out: str) -> tuple[str, str]:
+    """Write usable and quarantined events as two tables; return both folder paths.
 
-    The rows are written once, partitioned by outcome, so the clean table and
-    the quarantine table are the two partitions and no row can be in both.
+    The clean table has the columns of the input, the quarantine table a
+    ``reason`` as well. Either may be empty. The reason depends on nothing but
+    the row and the event types, so no row is in both.
     """
-    src = load_sources(spark, base)
-    tagged = split_pass_events(src.pass_events, src.event_types).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    )
-    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(out)
-    return f"{out}/outcome=clean", f"{out}/outcome=quarantine"
+    tagged = split_pass_events(src.pass_events, src.event_types)
+    clean, quarantined = f"{out}/clean", f"{out}/quarantine"
+    tagged.where(F.col("reason").isNull()).drop("reason").write.parquet(clean)
+    tagged.where(F.col("reason").isNotNull()).write.parquet(quarantined)
+    return clean, quarantined
 
 
 def pass_events_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine unusable events; return the quarantined rows with reasons."""
-    _, quarantined = write_quarantine(spark, base, run_folder(spark, "pass_events_split"))
+    _, quarantined = write_quarantine(load_sources(spark, base), run_folder(spark, "pass_events_split"))
     schema = schema_of("pass_events").add("reason", "string")
     return spark.read.schema(schema).parquet(quarantined).select(*QUARANTINE_COLUMNS)
 
@@ -195,13 +194,6 @@ def frequency_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def clean_events(spark: SparkSession, base: str) -> DataFrame:
-    """Usable events only: the decode step's input after quarantine."""
-    src = load_sources(spark, base)
-    tagged = split_pass_events(src.pass_events, src.event_types)
-    return history.decode_events(tagged.where(F.col("reason").isNull()).drop("reason"), src.event_types)
-
-
 SOURCE_LOAD_VALIDATION_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d) AS BIGINT) AS repeated_rows,
