@@ -11,7 +11,7 @@ from turnstile.functions.rules import DEFAULT_AS_OF
 from turnstile.operators import snapshot
 from turnstile.plans import churn_model, exports
 from turnstile.session import run_folder
-from turnstile.sources.tables import load_sources
+from turnstile.sources.tables import known_on, load_sources
 
 
 def test_churn_model_beats_chance_on_held_out_tickets(spark, sf001):
@@ -33,7 +33,7 @@ def test_export_round_trip(spark, sf001):
 
 def test_history_rebuilds_every_day(spark, sf001):
     src = load_sources(spark, sf001)
-    days = exports.history_dates(DEFAULT_AS_OF)
+    days = [date(2024, 6, 30), date(2024, 11, 30), date(2024, 12, 1), date(2024, 12, 31)]
     hist = exports.build_snapshot_history(spark, src, days, run_folder(spark, "history_test"))
     keys = list(exports.HISTORY_KEY) + list(exports.TRACKED)
     for day in days:
@@ -41,11 +41,11 @@ def test_history_rebuilds_every_day(spark, sf001):
             (F.col("valid_from") <= F.lit(day))
             & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.lit(day)))
         ).select(*keys)
-        report = snapshot.member_snapshot(src, day, ordered=False).select(*keys)
+        report = snapshot.member_snapshot(known_on(src, day), day, ordered=False).select(*keys)
         assert rows(on_day.collect()) == rows(report.collect())
+    joined = snapshot.member_snapshot(src, days[-1], ordered=False).select("sk_ticket", "date_join")
+    assert hist.join(joined, "sk_ticket").where("valid_from < date_join").count() == 0
 
 
-def test_history_dates_are_month_ends():
-    assert exports.history_dates(date(2024, 12, 31)) == [
-        date(2024, 9, 30), date(2024, 10, 31), date(2024, 11, 30), date(2024, 12, 31)
-    ]
+def test_history_runs_every_day():
+    assert exports.history_dates(date(2024, 3, 1), 3) == [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from turnstile.functions import rules
 from turnstile.functions.columns import anchor_date, as_of_lit
 from turnstile.operators import churn, history, state
-from turnstile.sources.tables import Sources, load_sources
+from turnstile.sources.tables import Sources, known_on, load_sources
 
 HORIZON_DAYS = 60
 
@@ -40,10 +40,10 @@ def _as_date(value: date | str) -> date:
 
 
 def member_features(src: Sources, cutoff: date) -> DataFrame:
-    """Features of the monthly members live at ``cutoff``, from data up to it."""
+    """Features of the monthly members live at ``cutoff``, from rows dated and loaded by then."""
     day = as_of_lit(cutoff)
-    events = src.pass_events.where(F.col("sk_date") <= day)
-    decoded = history.decode_events(events, src.event_types)
+    src = known_on(src, cutoff)
+    decoded = history.decode_events(src.pass_events.where(F.col("sk_date").isNotNull()), src.event_types)
     st = state.ticket_state_from_history(history.ranked_history(decoded))
     live = st.where(
         (F.col("last_active") == 1)
@@ -55,8 +55,7 @@ def member_features(src: Sources, cutoff: date) -> DataFrame:
         F.count(F.when(F.col("eventtype").isin(*rules.FAIL_TYPES), F.lit(1))).alias("failed_payments")
     )
     visits = (
-        src.attendance.where(F.col("sk_date_checkin") <= day)
-        .groupBy("sk_ticket")
+        src.attendance.groupBy("sk_ticket")
         .agg(
             F.count_distinct(F.when(F.col("sk_date_checkin") > F.date_sub(day, 30), F.col("sk_date_checkin"))).alias("visit_days_30"),
             F.count_distinct("sk_date_checkin").alias("visit_days_total"),

@@ -11,7 +11,7 @@ from turnstile.functions import rules
 from turnstile.functions.columns import anchor_date, as_of_lit, lapse_date, month_start
 from turnstile.operators import snapshot
 from turnstile.session import run_folder
-from turnstile.sources.tables import Sources, load_sources
+from turnstile.sources.tables import Sources, known_on, load_sources
 
 AsOf = date | str
 
@@ -100,24 +100,21 @@ def merge_snapshot_history(history: DataFrame, report: DataFrame, day: AsOf) ->
     return closed.unionByName(merged)
 
 
-def history_dates(last: AsOf, runs: int = 4) -> list[date]:
-    """Month-end report dates ending at ``last`` (oldest first)."""
-    end = _as_date(last)
-    days = [end]
-    for _ in range(runs - 1):
-        days.append(days[-1].replace(day=1) - timedelta(days=1))
-    return sorted(days)
+def history_dates(last: AsOf, runs: int = 7) -> list[date]:
+    """Consecutive report dates ending at ``last`` (oldest first)."""
+    return [_as_date(last) - timedelta(days=back) for back in reversed(range(runs))]
 
 
 def build_snapshot_history(spark: SparkSession, src: Sources, days: list[date], folder: str) -> DataFrame:
     """Run the snapshot for each day and merge it into a stored history.
 
+    Each day's snapshot sees only the rows dated and loaded by that day.
     Each merged version is written to its own folder and read back, which
     cuts lineage between runs exactly as a daily job would.
     """
     history = None
     for i, day in enumerate(days):
-        report = snapshot.member_snapshot(src, day, ordered=False)
+        report = snapshot.member_snapshot(known_on(src, day), day, ordered=False)
         merged = start_history(report, day) if history is None else merge_snapshot_history(history, report, day)
         path = f"{folder}/version={i:04d}"
         merged.write.mode("errorifexists").parquet(path)
@@ -126,7 +123,7 @@ def build_snapshot_history(spark: SparkSession, src: Sources, days: list[date],
 
 
 def snapshot_history_merge(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
-    """Period history of the report's status columns over four month-end runs."""
+    """Period history of the report's status columns over a week of daily runs."""
     src = load_sources(spark, base)
     return build_snapshot_history(spark, src, history_dates(as_of), run_folder(spark, "snapshot_history"))
 

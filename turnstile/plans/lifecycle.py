@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import string
-from datetime import date
+from datetime import UTC, date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from turnstile.functions import rules
 from turnstile.functions.columns import anchor_date, as_of_lit, is_monthly, lapse_date
 from turnstile.operators import churn, facts, history, snapshot, state
-from turnstile.session import run_folder
+from turnstile.session import checkpoint_root, run_folder
 from turnstile.sources.tables import KNOWN_ON_SQL, Sources, known_on, load_sources
 
 AsOf = date | str
@@ -183,25 +184,36 @@ def lapses_on(src: Sources, run_date: AsOf) -> DataFrame:
     return live.where(lapse_date(F.col("anchor")) == as_of_lit(run_date)).select("sk_ticket", "anchor")
 
 
-def append_lapse_log(spark: SparkSession, base: str, log_path: str, run_date: AsOf) -> DataFrame:
-    """Append the day's lapses to a lapse log partitioned by run date.
+LAPSE_LOG = "sk_ticket bigint, anchor date, run_date date, run string"
 
-    Re-running the same day overwrites only that day's partition, so the
-    daily job can be retried after a failure without duplicating rows.
+
+def append_lapse_log(src: Sources, log_path: str, run_date: AsOf) -> None:
+    """Append the day's lapses to a lapse log, and then the run itself.
+
+    The log only grows. A run counts once it is listed, and the latest run of a
+    day replaces the earlier ones, so a day can be retried after a failure or
+    with corrected data, also when it has no lapses.
     """
-    day = lapses_on(load_sources(spark, base), run_date).withColumn("run_date", as_of_lit(run_date))
-    (
-        day.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(log_path)
-    )
-    return spark.read.parquet(log_path).where(F.col("run_date") == as_of_lit(run_date)).drop("run_date")
+    spark = src.pass_events.sparkSession
+    run = f"{datetime.now(UTC).isoformat()}-{uuid4().hex[:8]}"
+    stamp = {"run_date": as_of_lit(run_date), "run": F.lit(run)}
+    lapses_on(src, run_date).withColumns(stamp).write.mode("append").parquet(f"{log_path}/lapses")
+    spark.range(1).select(*(c.alias(n) for n, c in stamp.items())).write.mode("append").parquet(f"{log_path}/runs")
+
+
+def read_lapse_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """``run_date``, ``sk_ticket`` and ``anchor`` of each day's latest run."""
+    runs = spark.read.schema("run_date date, run string").parquet(f"{log_path}/runs")
+    latest = runs.groupBy("run_date").agg(F.max("run").alias("run"))
+    lapses = spark.read.schema(LAPSE_LOG).parquet(f"{log_path}/lapses")
+    return lapses.join(latest, ["run_date", "run"], "left_semi").select("run_date", "sk_ticket", "anchor")
 
 
 def lapse_daily_sweep(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
     """Daily entry point: log and return the tickets lapsing on ``as_of``."""
-    return append_lapse_log(spark, base, run_folder(spark, "lapse_log"), as_of)
+    log = f"{checkpoint_root(spark)}/lapse-log"
+    append_lapse_log(load_sources(spark, base), log, as_of)
+    return read_lapse_log(spark, log).where(F.col("run_date") == as_of_lit(as_of)).drop("run_date")
 
 
 def repeat_creations(spark: SparkSession, base: str) -> DataFrame:
