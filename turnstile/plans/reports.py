@@ -18,7 +18,7 @@ from turnstile.functions import rules
 from turnstile.functions.columns import anchor_date, as_of_lit, lapse_date, month_start
 from turnstile.operators import churn, facts, history, snapshot, state
 from turnstile.operators.churn import CANCEL_VERDICT_SQL
-from turnstile.operators.history import DECODE_EVENTS_SQL, EVENT_HISTORY_SQL
+from turnstile.operators.history import DECODE_EVENTS_SQL, EVENT_HISTORY_SQL, KEPT_EVENTS_SQL
 from turnstile.operators.snapshot import (
     CANCEL_RECONCILIATION_SQL,
     MONTHLY_MEMBERSHIPS_SQL,
@@ -311,13 +311,10 @@ STILL_PAUSED = "Still Paused"
 def pause_length_profile(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
     """How pauses of membership tickets end, and how long they last, per product.
 
-    Each pause event in a ticket's kept history is followed by the next
-    event in history order (the row ranked one newer); its type is the
-    outcome, or ``Still Paused`` when there is none, in which case the
-    length runs to ``as_of``. Lengths are in days. The next event is found
-    by an equi-join on (ticket, rank), unique per row, so a ticket with a
-    huge history is spread like any other key instead of being ordered in
-    one task.
+    The outcome of a pause is the next newer event in the ticket's kept
+    history, or ``Still Paused`` when there is none, in which case the length
+    runs to ``as_of``. Lengths are in days. Exact repeats count once, and
+    events without a time have no place in the order, so they are left out.
     """
     return pause_lengths(load_sources(spark, base), as_of)
 
@@ -329,14 +326,15 @@ def pause_lengths(src: Sources, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
         .select("sk_ticket", "product_name")
         .distinct()
     )
-    hist = history.event_history(src.pass_events, src.event_types).select("sk_ticket", "rn", "eventtype", "sk_date")
-    pauses = hist.where(F.col("eventtype") == rules.PAUSED).select(
-        "sk_ticket", (F.col("rn") - 1).alias("rn"), F.col("sk_date").alias("paused_on")
-    )
-    following = hist.select("sk_ticket", "rn", F.col("eventtype").alias("next_type"), F.col("sk_date").alias("ended_on"))
-    joined = pauses.join(scope, "sk_ticket").join(following, ["sk_ticket", "rn"], "left")
+    decoded = history.decode_events(src.pass_events, src.event_types)
+    timed = history.truncate_after_cancel(decoded).where(F.col("sk_datetime").isNotNull()).distinct()
+    newest_first = history.history_window()
+    following = timed.withColumns({
+        "next_type": F.lag("eventtype").over(newest_first), "ended_on": F.lag("sk_date").over(newest_first),
+    })
+    joined = following.where(F.col("eventtype") == rules.PAUSED).join(scope, "sk_ticket")
     still = F.col("next_type").isNull()
-    days = F.datediff(F.when(still, as_of_lit(as_of)).otherwise(F.col("ended_on")), F.col("paused_on"))
+    days = F.datediff(F.when(still, as_of_lit(as_of)).otherwise(F.col("ended_on")), F.col("sk_date"))
     return joined.groupBy("product_name", F.coalesce("next_type", F.lit(STILL_PAUSED)).alias("outcome")).agg(
         F.count("*").alias("pauses"), F.avg(days).alias("avg_days"), F.max(days).alias("max_days")
     )
@@ -815,14 +813,14 @@ FROM ranked WHERE pick = 1
 
 PAUSE_LENGTH_PROFILE_SQL = f"""
 WITH scope AS (SELECT DISTINCT sk_ticket, product_name FROM ({MONTHLY_MEMBERSHIPS_SQL}) m),
-h AS ({EVENT_HISTORY_SQL}),
-p AS (SELECT sk_ticket, rn, sk_date FROM h WHERE eventtype = 'Paused'),
+h AS (SELECT DISTINCT * FROM ({KEPT_EVENTS_SQL}) k WHERE sk_datetime IS NOT NULL),
+n AS (
+  SELECT *, lead(eventtype) OVER w AS next_type, lead(sk_date) OVER w AS ended_on FROM h
+  WINDOW w AS (PARTITION BY sk_ticket ORDER BY sk_datetime, sortorder2 NULLS FIRST, sk_eventtype, value NULLS FIRST,
+               bookingitemid, flag_refunded NULLS FIRST)),
 j AS (
-  SELECT s.product_name, n.eventtype AS next_type,
-         CASE WHEN n.sk_ticket IS NULL THEN date_diff('day', p.sk_date, DATE '$as_of')
-              ELSE date_diff('day', p.sk_date, n.sk_date) END AS days
-  FROM p JOIN scope s ON s.sk_ticket = p.sk_ticket
-  LEFT JOIN h n ON n.sk_ticket = p.sk_ticket AND n.rn = p.rn - 1)
+  SELECT s.product_name, n.next_type, date_diff('day', n.sk_date, coalesce(n.ended_on, DATE '$as_of')) AS days
+  FROM n JOIN scope s ON s.sk_ticket = n.sk_ticket WHERE n.eventtype = 'Paused')
 SELECT product_name, coalesce(next_type, 'Still Paused') AS outcome, CAST(count(*) AS BIGINT) AS pauses,
        avg(days) AS avg_days, CAST(max(days) AS INTEGER) AS max_days
 FROM j GROUP BY 1, 2
@@ -1050,16 +1048,15 @@ def member_reactivations(spark: SparkSession, base: str) -> DataFrame:
 
 def dues_at_risk(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
     """Per venue: monthly members lapsing within ``days`` unless they pay, and their dues."""
-    src = load_sources(spark, base)
-    st = _state(src)
-    live = st.where((F.col("last_active") == 1) & F.col("date_join").isNotNull()).join(
-        churn.monthly_flags(src.tickets).where("is_monthly"), "sk_ticket"
-    )
+    return dues_at_risk_by_venue(load_sources(spark, base), as_of, days)
+
+
+def dues_at_risk_by_venue(src: Sources, as_of: AsOf = rules.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """The venues of ``dues_at_risk``: members in the report's scope that no source has ended."""
     left = F.datediff(lapse_date(anchor_date()), as_of_lit(as_of))
-    watch = live.where((left >= 1) & (left <= days)).select("sk_ticket", "recurr_avg_dues")
-    place = ticket_location(snapshot.ticket_dimensions(st, src))
+    live = snapshot.member_snapshot(src, as_of, ordered=False).where(F.col("status_proj") == 1)
     return (
-        watch.join(place, "sk_ticket", "left")
+        live.where((left >= 1) & (left <= days))
         .groupBy("locationid")
         .agg(
             F.count("*").alias("members_at_risk"),
@@ -1084,14 +1081,10 @@ GROUP BY c.sk_ticket, c.cancel_day
 """
 
 DUES_AT_RISK_SQL = f"""
-WITH w AS (
-  SELECT s.sk_ticket, s.recurr_avg_dues
-  FROM ({TICKET_STATE_SQL}) s
-  JOIN ({churn.MONTHLY_TICKETS_SQL}) m ON m.sk_ticket = s.sk_ticket AND m.is_monthly
-  WHERE s.last_active = 1 AND s.date_join IS NOT NULL
-    AND date_diff('day', DATE '$as_of', coalesce(s.recurr_last_pay_date, s.date_join) + 33) BETWEEN 1 AND 7)
-SELECT loc.locationid, CAST(count(*) AS BIGINT) AS members_at_risk,
-       CAST(coalesce(sum(w.recurr_avg_dues), 0) AS DECIMAL(28,2)) AS dues_at_risk
-FROM w LEFT JOIN ({_TICKET_LOCATION_SQL}) loc ON loc.sk_ticket = w.sk_ticket
-GROUP BY loc.locationid
+SELECT locationid, CAST(count(*) AS BIGINT) AS members_at_risk,
+       CAST(coalesce(sum(recurr_avg_dues), 0) AS DECIMAL(28,2)) AS dues_at_risk
+FROM ({snapshot.MEMBER_SNAPSHOT_SQL}) m
+WHERE status_proj = 1
+  AND date_diff('day', DATE '$as_of', coalesce(recurr_last_pay_date, date_join) + 33) BETWEEN 1 AND 7
+GROUP BY locationid
 """
