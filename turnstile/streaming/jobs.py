@@ -73,16 +73,15 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
 def dedup_attendance(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> None:
     """Keep one row per distinct check-in with its earliest load time.
 
-    A streaming aggregate keeps every check-in key seen in the state store
-    (partitioned by key across executors), so a copy arriving months later
-    still matches; update mode writes only keys whose earliest load changed.
+    Each batch writes its own earliest copies, and the table folds all batches
+    by the same minimum. So a copy that arrives months later still matches,
+    and no check-in has to stay in memory.
     """
+    def earliest(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch.groupBy(*ATTENDANCE_KEYS).agg(F.min("loaded_at").alias("loaded_at")), sink, epoch)
+
     stream = read_landing(spark, landing, "attendance")
-    firsts = stream.groupBy(*ATTENDANCE_KEYS).agg(F.min("loaded_at").alias("loaded_at"))
-    run_caught_up(
-        firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, epoch: write_epoch(batch, sink, epoch))
-    )
+    run_caught_up(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(earliest))
 
 
 def read_deduplicated(spark: SparkSession, sink: str) -> DataFrame:
@@ -92,33 +91,43 @@ def read_deduplicated(spark: SparkSession, sink: str) -> DataFrame:
 
 # ------------------------------------------------------------- counts
 
-def checkins_by_day(spark: SparkSession, landing: str, sink: str, checkpoint: str, allowance_days: int = 3) -> None:
+ALLOWANCE_DAYS = 3
+
+
+def checkins_by_day(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, allowance_days: int = ALLOWANCE_DAYS
+) -> None:
     """Running check-in counts per venue and day, closing each day after the allowance.
 
     A row loaded at or after midnight starting day ``allowance_days + 1``
-    after its check-in day is late and never counted. The watermark on the
-    closing time lets Spark drop a day's state once it can no longer change.
+    after its check-in day is late and never counted. That depends on the row
+    alone, so a check-in with a wrong date can't close another day. Each batch
+    writes its own counts and the table adds them up.
     """
+    on_time = F.col("loaded_at") < F.date_add(F.col("sk_date_checkin"), allowance_days + 1).cast("timestamp_ntz")
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy("sk_location", "sk_date_checkin").agg(
+            F.count(F.when(on_time, F.lit(1))).alias("checkins"), F.max("loaded_at").alias("loaded_to")
+        )
+        write_epoch(counts, sink, epoch)
+
     stream = read_landing(spark, landing, "attendance")
-    closing_day = F.date_add(F.col("sk_date_checkin"), allowance_days + 1)
-    # The watermark needs a zoned timestamp; the lateness test compares local times.
-    on_time = stream.where(F.col("loaded_at") < closing_day.cast("timestamp_ntz")).withColumn(
-        "closes_at", closing_day.cast("timestamp")
-    )
-    counts = (
-        on_time.withWatermark("closes_at", f"{allowance_days + 1} days")
-        .groupBy("sk_location", "sk_date_checkin", "closes_at")
-        .agg(F.count("*").alias("checkins"))
-    )
-    run_caught_up(
-        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, epoch: write_epoch(batch, sink, epoch))
-    )
+    run_caught_up(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count))
 
 
-def read_checkin_counts(spark: SparkSession, sink: str) -> DataFrame:
-    latest = latest_per_key(read_epochs(spark, sink), ["sk_location", "sk_date_checkin"])
-    return latest.select("sk_location", "sk_date_checkin", "checkins")
+def read_checkin_counts(spark: SparkSession, sink: str, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
+    """Counts per venue and day; ``is_final`` once loads have passed the day's allowance."""
+    counts = read_epochs(spark, sink)
+    loaded_to = counts.agg(F.max("loaded_to").alias("loaded_to"))  # one row
+    closes = F.date_add(F.col("sk_date_checkin"), allowance_days + 1).cast("timestamp_ntz")
+    return (
+        counts.groupBy("sk_location", "sk_date_checkin")
+        .agg(F.sum("checkins").alias("checkins"))
+        .where("checkins > 0")
+        .join(F.broadcast(loaded_to))
+        .select("sk_location", "sk_date_checkin", "checkins", (F.col("loaded_to") >= closes).alias("is_final"))
+    )
 
 
 # ------------------------------------------------------------- upserts

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 EPOCH = "epoch"
 
@@ -24,7 +25,7 @@ def write_epoch(batch: DataFrame, path: str, epoch_id: int) -> None:
 
 def read_epochs(spark: SparkSession, path: str, schema=None, upto: int | None = None) -> DataFrame:
     """All epoch rows, optionally only epochs up to ``upto``."""
-    reader = spark.read if schema is None else spark.read.schema(schema.add(EPOCH, "long"))
+    reader = spark.read if schema is None else spark.read.schema(StructType([*schema, StructField(EPOCH, LongType())]))
     df = reader.parquet(path)
     return df if upto is None else df.where(F.col(EPOCH) <= upto)
 
