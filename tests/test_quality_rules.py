@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnstile.plans import quality
 from turnstile.sources.schemas import TABLE_NAMES
-from turnstile.sources.tables import load_table
+from turnstile.sources.tables import load_sources, load_table
 
 
 def test_declared_types_accept_the_tables(spark, sf001):
@@ -32,7 +32,7 @@ def test_declared_types_reject_a_narrower_column(spark, sf001):
 
 def test_quarantine_splits_every_row_once(spark, sf001):
     out = str(Path(tempfile.mkdtemp(prefix="turnstile-split-")) / "events")
-    clean, quarantined = quality.write_quarantine(spark, sf001, out)
+    clean, quarantined = quality.write_quarantine(load_sources(spark, sf001), out)
     total = load_table(spark, sf001, "pass_events").count()
     n_clean = spark.read.parquet(clean).count()
     n_bad = spark.read.parquet(quarantined).count()
