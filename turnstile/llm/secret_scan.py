@@ -74,8 +74,9 @@ def _scan(contents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         )
         found.append(F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.version).alias("version"), own.isNotNull().alias("due"), parts.alias("parts")))
     rows = contents.withColumns(matches).select("content", F.explode(F.array(*found)).alias("of")).where("of.due").select("content", "of.*").drop("due")
-    rows = store(rows, "secret-matches")
     key = ["content", "rule", "version"]
+    # A version that is listed twice was scanned twice.
+    rows = store(rows, "secret-matches").dropDuplicates(key)
     inside = Window.partitionBy(*key).orderBy("place")
     end = F.sum(F.col("part.gap") + F.coalesce("part.size", F.lit(0))).over(inside).cast("int")
     spans = (
@@ -93,24 +94,26 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...]
     """New ledger rows for all contents of ``versions`` that ``ledger`` lacks for some rule.
 
     ``versions`` holds ``path`` and ``text``, one row for each historical
-    version of each file; a null text is an empty one. Append the result to the
-    ledger. Equal contents are scanned once.
+    version of each file; a null text is an empty one, and null is a path like
+    any other. Append the result to the ledger. Equal contents give one row for
+    each rule, however often they are listed.
     """
     spark = versions.sparkSession
     known = spark.createDataFrame([(r.name, r.version) for r in rules], "rule string, version int")
     done = ledger.join(F.broadcast(known), ["rule", "version"]).groupBy("content").agg(F.collect_set("rule").alias("done"))
     addressed = versions.select("path", content_address(F.col("text")).alias("content"))
-    one_path = addressed.groupBy("content").agg(F.min("path").alias("path"))
+    one_path = addressed.groupBy("content").agg(F.min("path").alias("one_path"))
     names = F.array(*(F.lit(r.name) for r in rules))
     due = (
         one_path.join(done, "content", "left")
-        .select("content", "path", F.array_except(names, F.coalesce("done", F.array().cast("array<string>"))).alias("due"))
+        .select("content", "one_path", F.array_except(names, F.coalesce("done", F.array().cast("array<string>"))).alias("due"))
         .where(F.size("due") > 0)
     )
-    texts = versions.select("path", F.coalesce("text", F.lit("")).alias("text"))
-    # A path may have several versions, so the content is checked again.
-    contents = texts.join(due, "path").where(content_address(F.col("text")) == F.col("content"))
-    return _scan(contents, rules)
+    text = F.coalesce("text", F.lit(""))
+    texts = versions.select("path", text.alias("text"), content_address(text).alias("content"))
+    # The path is part of the key, so that copies of one content don't meet in one task.
+    contents = texts.join(due, (texts["content"] == due["content"]) & texts["path"].eqNullSafe(due["one_path"]))
+    return _scan(contents.select(texts["content"], "text", "due"), rules)
 
 
 def findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
