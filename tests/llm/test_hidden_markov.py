@@ -75,6 +75,20 @@ def test_scores_with_odd_texts(spark):
     assert all(found[i]["score"] > found[i]["base_score"] for i in range(100, 120))
 
 
+def test_repeated_rows_and_rows_without_an_id_are_scored_alone(spark):
+    text = "a b rare words here"
+    rows = [(1, "a b a b"), (2, text), (2, text), (2, "a b"), (None, text), (None, "b")]
+    table = spark.createDataFrame([(*r, 5, "x") for r in rows], "doc_id long, text string, row int, symbols string")
+    counts = hmm.count_words(table)
+    vocabulary = hmm.read_vocabulary(counts, len(rows), frequent=2)
+    encoded = hmm.encode(table, vocabulary)
+    model = hmm.train(encoded, vocabulary, states=2)
+    found = hmm.score(encoded, counts, vocabulary, model).collect()
+    scores = {(r["n_tokens"], r["n_known"], round(r["base_score"], 9), round(r["score"], 9)) for r in found if r["n_tokens"] == 6}
+    assert len(found) == len(rows)
+    assert len(scores) == 1
+
+
 def test_without_training_texts_or_any(spark):
     assert all(abs(r["score"]) < 1e-9 for r in run(spark, ["a b", None], 0).values())
     assert run(spark, [], 0) == {}

@@ -107,7 +107,12 @@ def read_vocabulary(counts: DataFrame, ends: int, frequent: int = FREQUENT) -> V
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``text`` by ``symbols`` (two bytes each) and ``others``, its rare words."""
+    """Replace ``text`` by ``symbols`` (two bytes each) and ``others``, its rare words.
+
+    Adds ``row``, a number for each row. Columns of these three names are
+    replaced. Store the result before scoring it, so that the numbers hold.
+    """
+    documents = documents.drop("symbols", "others", "row")
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     at = documents.columns.index("text")
     names = [n for n in documents.columns if n != "text"]
@@ -129,7 +134,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             )
 
     kinds = [f"`{n}` {documents.schema[n].dataType.simpleString()}" for n in names]
-    return documents.mapInArrow(scan, ", ".join([*kinds, "symbols binary", "others array<binary>"]))
+    encoded = documents.mapInArrow(scan, ", ".join([*kinds, "symbols binary", "others array<binary>"]))
+    return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
 @dataclass
@@ -279,15 +285,15 @@ def log_likelihoods(model: Model, symbols: list[bytes]) -> np.ndarray:
 
 
 def score(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
-    """Replace ``symbols`` and ``others`` by the scores of each row of ``encoded``.
+    """Replace what ``encode`` added by the scores of each row of ``encoded``.
 
     Adds ``n_tokens`` and ``n_known`` (words and the end of the text),
     ``base_score`` (log10 probability under smoothed word counts) and
-    ``score`` (log10 probability under the model). ``encoded`` needs a
-    ``doc_id`` without repeats.
+    ``score`` (log10 probability under the model). Rows that repeat, or have no
+    ``doc_id``, are scored like any other.
     """
     shared = encoded.sparkSession.sparkContext.broadcast((vocabulary, model))
-    names = [n for n in encoded.columns if n not in ("symbols", "others")]
+    names = [n for n in encoded.columns if n not in ("symbols", "others", "row")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, hidden = shared.value
@@ -303,15 +309,16 @@ def score(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model:
                 "hidden": pa.array(log_likelihoods(hidden, symbols) / np.log(10), pa.float64()),
             }
             kept = [batch.column(batch.schema.get_field_index(n)) for n in names]
-            yield pa.RecordBatch.from_arrays([*kept, *found.values()], [*names, *found])
+            row = batch.column(batch.schema.get_field_index("row"))
+            yield pa.RecordBatch.from_arrays([*kept, row, *found.values()], [*names, "row", *found])
 
     kinds = [f"`{n}` {encoded.schema[n].dataType.simpleString()}" for n in names]
-    scored = encoded.drop("others").mapInArrow(scan, ", ".join([*kinds, "n_tokens long, common long, plain double, hidden double"]))
-    rare = encoded.select("doc_id", F.explode("others").alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("uses"))
+    scored = encoded.drop("others").mapInArrow(scan, ", ".join([*kinds, "row long, n_tokens long, common long, plain double, hidden double"]))
+    rare = encoded.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("uses"))
     seen = F.coalesce("n", F.lit(0))
     of_rare = (
         rare.join(counts, "word", "left")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(
             F.sum(F.when(seen > 0, F.col("uses")).otherwise(0)).alias("seen"),
             F.sum(F.col("uses") * F.log10(seen + 0.5)).alias("logs"),
@@ -321,7 +328,7 @@ def score(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model:
     none = F.lit(0)
     rare_uses, logs = F.coalesce("rare", none), F.coalesce("logs", none)
     scale, rare_scale = float(np.log10(vocabulary.scale)), float(np.log10(vocabulary.rare_scale))
-    return scored.join(of_rare, "doc_id", "left").select(
+    return scored.join(of_rare, "row", "left").select(
         *names,
         "n_tokens",
         (F.col("common") + F.coalesce("seen", none)).cast("long").alias("n_known"),

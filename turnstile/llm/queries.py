@@ -34,8 +34,11 @@ MAIL_MASK, MAIL_PATTERN = "<mail>", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether a document is in one of several folds, by a checksum of its ``doc_id``."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    """Whether a document is in one of several folds, by a checksum of its ``doc_id``.
+
+    Without a ``doc_id`` it is in none.
+    """
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def languages(spark: SparkSession, base: str) -> DataFrame:
