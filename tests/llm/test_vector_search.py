@@ -42,6 +42,13 @@ def test_fewer_candidates_than_wanted_and_none(spark):
     assert search(spark, {}, []) == []
 
 
+def test_rows_without_an_id_and_ids_with_several_vectors(spark):
+    rows = [(1, [1, 2]), (1, [1, 2]), (2, [9, 9]), (2, [3, 0]), (None, [50, 50]), (3, None), (4, [0, 1])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = sorted(map(tuple, top_products(table, table.where("vec_id = 1 or vec_id is null")).collect()))
+    assert found == [(1, 1, 2, 3), (1, 2, 4, 2)]
+
+
 def test_missing_components_count_as_zero(spark):
     assert search(spark, {1: [1, 2], 2: [5], 3: []}, [1]) == [(1, 1, 2, 5), (1, 2, 3, 0)]
 

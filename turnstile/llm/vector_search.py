@@ -193,15 +193,21 @@ def _search_block(pages: DataFrame, space: Space, pivots: np.ndarray, block: lis
     return pages.mapInArrow(search, "query_id long, first long, score long")
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    known = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "vector").dropna()
+    return known.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block: int = QUERY_BLOCK) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each query.
 
-    Both tables hold ``vec_id`` (long, not null) and ``vector`` (array of long).
+    Both tables hold ``vec_id`` (long) and ``vector`` (array of long).
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go
     to the smaller ``vec_id``. A row with the query's own ``vec_id`` is not a
-    candidate. With fewer candidates than ``k``, all are returned. Repeated
-    rows of a ``vec_id`` with one vector count once. Components that a shorter
-    vector lacks count as zero.
+    candidate. With fewer candidates than ``k``, all are returned. Rows where
+    one of the two is null take no part. A ``vec_id`` stands for one vector:
+    repeated rows count once, and of different vectors the smallest counts.
+    Components that a shorter vector lacks count as zero.
 
     Equal vectors are indexed once, however many rows share them: only the
     ``k + 1`` smallest ids of a vector can be among the best.
@@ -209,8 +215,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block
     spark = vectors.sparkSession
     same = Window.partitionBy("vector").orderBy("vec_id")
     kept = (
-        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "vector")
-        .distinct()
+        _one_per_id(vectors)
         .withColumns({
             "place": F.row_number().over(same),
             "first": F.first("vec_id").over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -223,7 +228,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block
     size, length = leaders.agg(F.max(F.size("vector")), F.sqrt(F.max(square))).first()
     answers = spark.createDataFrame([], "query_id long, first long, score long")
     if size is not None:
-        asked = queries.select(F.col("vec_id").cast("long"), "vector").distinct()
+        asked = _one_per_id(queries)
         size = max(size, asked.agg(F.max(F.size("vector"))).first()[0] or 0)
         space = Space(size, length)
         roots = leaders.orderBy(F.xxhash64("first"), "first").limit(PIVOTS).collect()
