@@ -56,3 +56,10 @@ def test_groups_of_documents_with_odd_rows(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {5: 3, 3: 3, 9: 7, 7: 7, 8: 7, 4: 4, 10: 10, 11: 10}
     assert sorted(r["doc_id"] for r in keep_first(rows).collect()) == [3, 4, 7, 10]
     assert near_duplicates(rows.where("false")).count() == 0
+
+
+def test_texts_without_an_id_or_with_a_shared_one_are_kept(spark):
+    rows = [(1, "a b c"), (1, "quite another text"), (1, "a b c"), (None, "a b c"), (None, "only here"), (None, "only here"), (None, "and here")]
+    kept = keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({rows[0], rows[1], rows[4], rows[6]}, key=str)

@@ -147,7 +147,8 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     Documents are linked when their fingerprints differ in at most two bits.
     ``component_id`` is the smallest ``doc_id`` that links lead to, the
     document's own included. Null and empty texts have fingerprint zero and are
-    linked like any other. Repeated rows stay and share a component.
+    linked like any other. Repeated rows stay and share a component. A null
+    ``doc_id`` names no component; without any other it stays null.
     """
     spark = documents.sparkSession
     marked = store(add_fingerprints(documents, shingle), "simhash-fingerprints")
@@ -164,6 +165,13 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def keep_first(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest ``doc_id``."""
-    kept = near_duplicates(documents, shingle).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Where different texts share a ``doc_id``, or have none, each is a document
+    of its own. One without a ``doc_id`` is kept only if its whole group has none.
+    """
+    unnamed = F.col("doc_id").isNull().alias("unnamed")
+    key = F.struct(unnamed, "doc_id", F.xxhash64("text").alias("text"))
+    keys = near_duplicates(documents.select(key.alias("doc_id"), "text"), shingle)
+    kept = keys.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return documents.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
