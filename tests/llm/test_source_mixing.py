@@ -46,6 +46,13 @@ def test_words_taken(spark):
     assert taken.count() == sum(r["copies"] for r in found)
 
 
+def test_documents_without_an_id_are_taken(spark):
+    rows = [(None, "a", "one two"), (1, "a", "three four")]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = take_documents(documents, mix_sources(documents, share=2.0))
+    assert sorted(map(tuple, taken.collect()), key=str) == sorted(rows * 2, key=str)
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mix_sources(documents).count() == 0

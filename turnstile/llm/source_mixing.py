@@ -98,11 +98,11 @@ def mix_sources(documents: DataFrame, weights: tuple = WEIGHTS, share: float = S
 def take_documents(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents of the mix as rows, each as often as its ``copies`` say.
 
-    Rows that repeat a ``doc_id`` share one decision.
+    Rows that repeat a ``doc_id``, or have none, share one decision.
     """
-    copies = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
     return (
-        documents.join(copies, "doc_id")
+        documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(documents.columns)
     )
