@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.staging import store
+from turnstile.llm.staging import pick_rows
 
 #: Hidden states, and words with a symbol of their own.
 STATES, FREQUENT = 8, 1 << 15
@@ -217,12 +217,13 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, pass
     """Baum-Welch over the ``symbols`` of all rows of ``encoded``.
 
     A first guess comes from one piece of each of ``FIRST_PIECES`` documents,
-    chosen by a hash of ``doc_id``. Without any row all states are alike.
+    chosen by a hash of ``doc_id`` and text. Without any row all states are alike.
     """
     count = F.ceil(F.octet_length("symbols") / (2 * PIECE))
     begin = F.pmod(F.xxhash64("doc_id", F.lit(1)), count) * (2 * PIECE) + 1
     piece = F.substring("symbols", begin.cast("int"), F.lit(2 * PIECE)).alias("piece")
-    picked = encoded.select("doc_id", piece).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_PIECES).collect()
+    order = F.xxhash64("doc_id", "symbols")
+    picked = pick_rows(encoded.select(order.alias("hash"), piece), F.col("hash"), FIRST_PIECES, encoded.count()).collect()
     shares = vocabulary.shares
     model = first_model([bytes(r["piece"]) for r in picked], shares, states)
     for _ in range(passes if picked else 0):

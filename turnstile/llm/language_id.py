@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.llm.staging import store
+from turnstile.llm.staging import in_share, store
 
 #: ISO 639-1 codes by family. A language that is not listed is a family of its own.
 FAMILIES = {
@@ -154,7 +154,7 @@ def _sample_vectors(labelled: DataFrame, languages: dict[str, int], sample: int)
     # Only about twice the sample is ranked: a hash is below a share of its range that often.
     order = F.xxhash64("doc_id")
     shares = F.create_map(*(F.lit(x) for lang, n in languages.items() for x in (lang, (2.0 * sample + 50) / n)))
-    near = (order / 2.0**64 + 0.5) <= F.element_at(shares, F.col("lang"))
+    near = in_share(order, F.element_at(shares, F.col("lang")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
     picked = labelled.where(near).withColumn("rank", rank).where(F.col("rank") <= sample)
     return picked.select("lang", "text").mapInArrow(scan, "lang string, vector binary")

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.staging import in_share
+
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("plain", *KINDS)
 #: Labelled passages used for training, chosen by a hash; and the documents they come from.
@@ -265,7 +267,7 @@ def label_passages(documents: DataFrame, examples: int = EXAMPLES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(words, kind), pa.array(labels, kind)], ["words", "labels"])
 
     share = min(1.0, EXAMPLE_DOCUMENTS / max(1, documents.count()))
-    picked = documents.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).select("text")
+    picked = documents.where(in_share(F.xxhash64("doc_id"), share)).select("text")
     passages = picked.mapInArrow(scan, "words array<string>, labels array<string>")
     return passages.orderBy(F.xxhash64(F.array_join("words", " ")), "words").limit(examples)
 

@@ -1,8 +1,9 @@
-"""Reading the corpus tables and storing intermediate tables."""
+"""Reading the corpus tables, storing intermediate tables, and drawing samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.session import run_folder
 
@@ -20,3 +21,18 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     path = run_folder(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def in_share(order: Column, share: Column | float) -> Column:
+    """Whether a hash (a long) lies in the lowest ``share`` of its range."""
+    return order / 2.0**64 + 0.5 <= share
+
+
+def pick_rows(rows: DataFrame, order: Column, wanted: int, total: int) -> DataFrame:
+    """The ``wanted`` rows of ``total`` that come first by a hash.
+
+    Every task of a sort with a limit sends that many rows to the driver. So
+    only about twice the wanted rows are sorted, however many tasks there are.
+    """
+    near = rows.withColumn("_order", order).where(in_share(F.col("_order"), (2.0 * wanted + 50) / max(1, total)))
+    return near.orderBy("_order", *rows.columns).limit(wanted).drop("_order")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.llm.staging import store
+from turnstile.llm.staging import pick_rows, store
 
 #: Pivots in the root, vectors in a page, and vectors that a task cuts into pages at once.
 PIVOTS, PAGE, CHUNK = 128, 256, 1 << 15
@@ -225,13 +225,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block
     kept = store(kept, "search-vectors")
     leaders = kept.where("place = 1").select("first", "vector")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    size, length = leaders.agg(F.max(F.size("vector")), F.sqrt(F.max(square))).first()
+    size, length, total = leaders.agg(F.max(F.size("vector")), F.sqrt(F.max(square)), F.count("*")).first()
     answers = spark.createDataFrame([], "query_id long, first long, score long")
     if size is not None:
         asked = _one_per_id(queries)
         size = max(size, asked.agg(F.max(F.size("vector"))).first()[0] or 0)
         space = Space(size, length)
-        roots = leaders.orderBy(F.xxhash64("first"), "first").limit(PIVOTS).collect()
+        roots = pick_rows(leaders, F.xxhash64("first"), PIVOTS, total).collect()
         pivots = space.matrix([r["vector"] for r in roots])
         pages = store(build_pages(leaders, space, pivots), "search-pages")
         blocks = -(-asked.count() // query_block)
