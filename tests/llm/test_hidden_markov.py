@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from turnstile.llm import hidden_markov as hmm
 
@@ -15,44 +17,45 @@ def test_likelihood_is_the_sum_over_all_paths(monkeypatch):
     monkeypatch.setattr(hmm, "PIECE", 4)
     monkeypatch.setattr(hmm, "TOGETHER", 2)
     random = np.random.default_rng(1)
-    shares = np.full(5, 0.2)
-    model = hmm.fit_model(random.random((5, 2)) * 99, random.random((2, 2)) * 9, random.random(2), shares)
-    texts = [random.integers(0, 5, n).astype(np.uint16) for n in (1, 4, 5, 9)]
-    found = hmm.log_likelihoods(model, [t.tobytes() for t in texts])
+    uses = random.random((5, 2)) * 99
+    model = hmm.fit_model(uses.sum(axis=0), random.random((2, 2)) * 9, random.random(2), 495, 5)
+    emits = model.emits(uses)
+    texts = [random.integers(0, 5, n) for n in (1, 4, 5, 9)]
+    found = hmm.log_likelihoods(model, emits, texts)
     for text, log in zip(texts, found, strict=True):
         total = 0.0
         for path in itertools.product(range(2), repeat=len(text)):
-            chance = model.start[path[0]] * model.emits[text[0], path[0]]
+            chance = model.start[path[0]] * emits[text[0], path[0]]
             for a, b, symbol in zip(path, path[1:], text[1:], strict=False):
-                chance *= model.moves[a, b] * model.emits[symbol, b]
+                chance *= model.moves[a, b] * emits[symbol, b]
             total += chance
         assert math.isclose(log, math.log(total), rel_tol=1e-9)
 
 
 def test_expected_counts_are_shares_of_all_paths():
     random = np.random.default_rng(2)
-    model = hmm.fit_model(random.random((3, 2)) * 99, random.random((2, 2)) * 9, random.random(2), np.full(3, 1 / 3))
+    uses = random.random((3, 2)) * 99
+    model = hmm.fit_model(uses.sum(axis=0), random.random((2, 2)) * 9, random.random(2), 297, 3)
+    emits = model.emits(uses)
     text = [0, 2, 1, 1]
     uses, moves = np.zeros((3, 2)), np.zeros((2, 2))
     for path in itertools.product(range(2), repeat=4):
-        chance = model.start[path[0]] * np.prod([model.emits[s, k] for s, k in zip(text, path, strict=True)])
+        chance = model.start[path[0]] * np.prod([emits[s, k] for s, k in zip(text, path, strict=True)])
         chance *= np.prod([model.moves[a, b] for a, b in itertools.pairwise(path)])
         np.add.at(uses, (text, path), chance)
         np.add.at(moves, (path[:-1], path[1:]), chance)
-    rows, lengths, _ = hmm.pieces_of([np.array(text, np.uint16).tobytes(), np.array([1], np.uint16).tobytes()], 3)
-    found = hmm.expected_counts(model, rows[:1], lengths[:1], np.array([True]))
+    rows, lengths, _ = hmm.pieces_of([np.array(text), np.array([1])], 3)
+    found = hmm.expected_counts(model, emits, rows[:1], lengths[:1], np.array([True]))
     assert np.allclose(found[0], uses * 4 / uses.sum())
     assert np.allclose(found[1], moves * 3 / moves.sum())
 
 
-def run(spark, texts: list, training: int, frequent: int = 6) -> dict:
+def run(spark, texts: list, training: int) -> dict:
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, note string")
-    seen = rows.where(f"doc_id < {training}")
-    counts = hmm.count_words(seen)
-    vocabulary = hmm.read_vocabulary(counts, seen.count(), frequent)
-    encoded = hmm.encode(rows, vocabulary)
-    model = hmm.train(encoded.where(f"doc_id < {training}"), vocabulary, states=3)
-    return {r["doc_id"]: r for r in hmm.score(encoded, counts, vocabulary, model).collect()}
+    seen = F.col("doc_id") < training
+    encoded = hmm.encode(rows)
+    model, table = hmm.train(encoded, seen, hmm.first_pieces(rows.where(seen)), states=3)
+    return {r["doc_id"]: r for r in hmm.score(encoded, model, table).collect()}
 
 
 def test_scores_with_odd_texts(spark):
@@ -75,15 +78,28 @@ def test_scores_with_odd_texts(spark):
     assert all(found[i]["score"] > found[i]["base_score"] for i in range(100, 120))
 
 
+def test_states_tell_rare_words_apart_in_a_large_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(hmm, "BLOCK", 20_000)
+    rng = random.Random(5)
+    kinds = [[f"{side}{i}" for i in range(20_000)] for side in "ab"]
+    texts = [" ".join(rng.choices(kinds[i % 2], k=200)) for i in range(1200)]
+    # The same rare words, first the kinds apart and then in turn.
+    counts = Counter(w for t in texts for w in t.split())
+    one, other = ([w for w in kind if counts[w] == 3][:200] for kind in kinds)
+    texts += [" ".join(one), " ".join(other), " ".join(w for pair in zip(one, other, strict=True) for w in pair)]
+    found = run(spark, texts, 1200)
+    excess = [found[i]["score"] - found[i]["base_score"] for i in (1200, 1201, 1202)]
+    assert min(excess[:2]) > 20
+    assert excess[2] < 0
+
+
 def test_repeated_rows_and_rows_without_an_id_are_scored_alone(spark):
     text = "a b rare words here"
     rows = [(1, "a b a b"), (2, text), (2, text), (2, "a b"), (None, text), (None, "b")]
     table = spark.createDataFrame([(*r, 5, "x") for r in rows], "doc_id long, text string, row int, symbols string")
-    counts = hmm.count_words(table)
-    vocabulary = hmm.read_vocabulary(counts, len(rows), frequent=2)
-    encoded = hmm.encode(table, vocabulary)
-    model = hmm.train(encoded, vocabulary, states=2)
-    found = hmm.score(encoded, counts, vocabulary, model).collect()
+    encoded = hmm.encode(table)
+    model, words = hmm.train(encoded, F.lit(True), hmm.first_pieces(table), states=2)
+    found = hmm.score(encoded, model, words).collect()
     scores = {(r["n_tokens"], r["n_known"], round(r["base_score"], 9), round(r["score"], 9)) for r in found if r["n_tokens"] == 6}
     assert len(found) == len(rows)
     assert len(scores) == 1

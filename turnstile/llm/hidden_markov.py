@@ -1,32 +1,31 @@
 """A hidden Markov language model of words, trained and applied on all documents.
 
-Baum-Welch: every partition adds up the expected uses of each hidden state, word
-and transition under the current model; the sums over all partitions give the
+Baum-Welch: every block of texts adds up the expected uses of each hidden state,
+word and transition under the current model; the sums over all blocks give the
 next model. A scaled forward recursion then computes the exact probability of a
 text.
 
-The most frequent words have a probability of their own in each state. All other
-words share one symbol, and a rare word's share of that symbol follows from its
-count, which is looked up by a join. The model's size is therefore bounded while
-the counted vocabulary may grow without limit.
+Every word has a probability of its own in each state. These are kept in a table
+with one row per word, which grows with the vocabulary. Each block of texts has
+a list of its own words, and a join brings it their rows of that table, so no
+task holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.staging import pick_rows
+from turnstile.llm.staging import freeing_shuffles, in_share, pick_rows, store
 
-#: Hidden states, and words with a symbol of their own.
-STATES, FREQUENT = 8, 1 << 15
+#: Hidden states.
+STATES = 8
 #: Passes over all training documents.
 PASSES = 2
 #: Documents that give one piece each to the first guess, and the passes over those pieces.
@@ -35,10 +34,14 @@ FIRST_PIECES, FIRST_PASSES = 2000, 20
 PIECE = 256
 #: Pieces computed together; bounds the memory.
 TOGETHER = 2048
-#: Words kept in a task's counter before it passes them on.
-COUNTED = 1 << 19
-#: Weight of the plain word shares in each state, in words.
-PRIOR = 50.0
+#: Words after which a block of texts ends. A block and the model of its words are held in memory.
+BLOCK = 1 << 22
+#: What each word counts for in all states together besides its uses, in words.
+PRIOR = 0.5
+#: Steps per use to which a block's expected uses are rounded, so that their table compresses well.
+GRAIN = 1024
+#: Takes the place of a word at the end of each text.
+END = b""
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -48,129 +51,106 @@ def words_of(text: str | None) -> list[bytes]:
     return [] if text is None else text.encode("utf-8", "replace").translate(_LOWER).split()
 
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """``word`` (UTF-8 bytes) and ``n`` over all texts."""
+class Numbers(dict):
+    """Numbers words in the order they come, and lists the new ones in ``fresh``."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-                if len(counts) > COUNTED:
-                    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-                    counts.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+    def __init__(self) -> None:
+        self.fresh: list[bytes] = []
 
-    return documents.select("text").mapInArrow(scan, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.fresh.append(word)
+        return number
 
 
-@dataclass
-class Vocabulary:
-    """Counts of the training tokens: frequent words by symbol, all others, and the ends of texts."""
-
-    frequent: list[tuple[bytes, int]]
-    total: int
-    distinct: int
-    ends: int
+def pack(numbers: list[int]) -> bytes:
+    """Numbers as bytes: all lowest bytes first, so that the high ones, mostly zero, compress well."""
+    return np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    def __post_init__(self) -> None:
-        self.rare, self.end = len(self.frequent), len(self.frequent) + 1
-        self.scale = self.total + 0.5 * (self.distinct + 1)
-        own = np.array([n for _, n in self.frequent], float)
-        self.rare_total = self.total - self.ends - own.sum()
-        self.rare_scale = self.rare_total + 0.5 * (self.distinct - (self.ends > 0) - len(own) + 1)
-        end = (self.ends + 0.5) / self.scale if self.ends else 0.0
-        #: Plain shares of the symbols; they add up to one.
-        self.shares = np.concatenate([(own + 0.5) / self.scale, [self.rare_scale / self.scale, end]])
 
-    def symbols(self) -> dict[bytes, int]:
-        return {word: i for i, (word, _) in enumerate(self.frequent)}
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def read_vocabulary(counts: DataFrame, ends: int, frequent: int = FREQUENT) -> Vocabulary:
-    """The vocabulary of a word count, with at most ``frequent`` frequent words.
+def encode(documents: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``symbols``, the numbers of its words within a block of texts.
 
-    Words are grouped into levels of frequency, and the highest levels that fit
-    are read. So tasks send only those words, however many words they hold.
+    Adds ``block``, ``fresh`` (the words that are new to the block) and ``known``
+    (how many came before them). Columns of these four names are replaced. Store
+    the result before using it, so that the numbers hold.
     """
-    levels = (
-        counts.groupBy(F.floor(F.log2("n") * 16).alias("level"))
-        .agg(F.min("n").alias("least"), F.sum("n").alias("total"), F.count("*").alias("words"))
-        .orderBy(F.desc("level"))
-        .collect()
-    )
-    total, distinct = sum(r["total"] for r in levels), sum(r["words"] for r in levels)
-    fitting = [r["least"] for r, words in zip(levels, accumulate(r["words"] for r in levels), strict=True) if words <= frequent]
-    top = counts.where(F.col("n") >= fitting[-1]).collect() if fitting else []
-    ordered = sorted((-r["n"], bytes(r["word"])) for r in top)
-    return Vocabulary([(word, -n) for n, word in ordered], total + ends, distinct + (ends > 0), ends)
-
-
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``text`` by ``symbols`` (two bytes each) and ``others``, its rare words.
-
-    Adds ``row``, a number for each row. Columns of these three names are
-    replaced. Store the result before scoring it, so that the numbers hold.
-    """
-    documents = documents.drop("symbols", "others", "row")
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    documents = documents.drop("symbols", "block", "fresh", "known")
     at = documents.columns.index("text")
     names = [n for n in documents.columns if n != "text"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get, rare = shared.value.symbols().get, shared.value.rare
-        # Without training texts there is no end to know, and everything is one unknown symbol.
-        end = shared.value.end if shared.value.ends else rare
+        block, size, numbers = TaskContext.get().partitionId() << 32, 0, Numbers()
         for batch in batches:
-            symbols, others = [], []
+            symbols, blocks, fresh, known = [], [], [], []
             for text in batch.column(at):
-                words = words_of(text.as_py())
-                found = [get(w, rare) for w in words]
-                others.append([w for w, s in zip(words, found, strict=True) if s == rare])
-                symbols.append(np.array([*found, end], np.uint16).tobytes())
+                if size >= BLOCK:
+                    block, size, numbers = block + 1, 0, Numbers()
+                known.append(len(numbers))
+                found = [numbers[w] for w in (*words_of(text.as_py()), END)]
+                size += len(found)
+                symbols.append(pack(found))
+                blocks.append(block)
+                fresh.append(numbers.fresh)
+                numbers.fresh = []
             kept = [batch.column(batch.schema.get_field_index(n)) for n in names]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(symbols, pa.binary()), pa.array(others, pa.list_(pa.binary()))], [*names, "symbols", "others"]
-            )
+            added = [pa.array(symbols, pa.binary()), pa.array(blocks, pa.int64()), pa.array(fresh, pa.list_(pa.binary())), pa.array(known, pa.int32())]
+            yield pa.RecordBatch.from_arrays([*kept, *added], [*names, "symbols", "block", "fresh", "known"])
 
     kinds = [f"`{n}` {documents.schema[n].dataType.simpleString()}" for n in names]
-    encoded = documents.mapInArrow(scan, ", ".join([*kinds, "symbols binary", "others array<binary>"]))
-    return encoded.withColumn("row", F.monotonically_increasing_id())
+    return documents.mapInArrow(scan, ", ".join([*kinds, "symbols binary, block long, fresh array<binary>, known int"]))
 
 
 @dataclass
 class Model:
-    """Probabilities of states at the start, anywhere, after each state, and of symbols in each state."""
+    """Probabilities of states at the start, anywhere and after each state, and what the words' table adds up to."""
 
     start: np.ndarray
     anywhere: np.ndarray
     moves: np.ndarray
-    emits: np.ndarray  # symbols by states, and a last row of ones for padding
+    totals: np.ndarray  # uses of each state
+    tokens: int
+    distinct: int
+
+    def emits(self, uses: np.ndarray) -> np.ndarray:
+        """Probabilities of words (rows) in each state by their uses, and a last row of ones for padding.
+
+        All unseen words together count as one more word.
+        """
+        prior = PRIOR * self.anywhere
+        return np.vstack([(uses + prior) / (self.totals + prior * (self.distinct + 1)), np.ones(len(prior))])
 
+    def shares(self, counts: np.ndarray) -> np.ndarray:
+        """Probabilities of words by their plain counts."""
+        return (counts + PRIOR) / (self.tokens + PRIOR * (self.distinct + 1))
 
-def fit_model(uses: np.ndarray, moves: np.ndarray, start: np.ndarray, shares: np.ndarray) -> Model:
-    """The model with the highest likelihood for expected counts, smoothed by plain shares."""
-    emits = (uses + PRIOR * shares[:, None]) / (uses.sum(axis=0) + PRIOR)
-    totals = uses.sum(axis=0) + 1
+
+def fit_model(totals: np.ndarray, moves: np.ndarray, start: np.ndarray, tokens: int, distinct: int) -> Model:
+    """The model with the highest likelihood for expected counts, slightly smoothed."""
     return Model(
         (start + 1) / (start + 1).sum(),
-        totals / totals.sum(),
+        (totals + 1) / (totals + 1).sum(),
         (moves + 1) / (moves + 1).sum(axis=1, keepdims=True),
-        np.vstack([emits, np.ones(len(totals))]),
+        totals,
+        tokens,
+        distinct,
     )
 
 
-def pieces_of(symbols: list[bytes], padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pieces_of(texts: list[np.ndarray], padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pieces as rows, padded at the end; each one's length, and the text it belongs to."""
-    texts = [np.frombuffer(s, np.uint16) for s in symbols]
     cut = [(i, t[a : a + PIECE]) for i, t in enumerate(texts) for a in range(0, len(t), PIECE)]
     lengths = np.array([len(p) for _, p in cut])
-    rows = np.full((len(cut), PIECE), padding, np.int64)
+    rows = np.full((len(cut), PIECE), padding, np.int32)
     rows[np.arange(PIECE) < lengths[:, None]] = np.concatenate(texts) if texts else []
     return rows, lengths, np.array([i for i, _ in cut])
 
 
-def expected_counts(model: Model, rows: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> tuple:
+def expected_counts(model: Model, emits: np.ndarray, rows: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> tuple:
     """Forward and backward over pieces: expected symbol uses, moves and starts by state."""
     order = np.argsort(-lengths, kind="stable")
     rows, lengths, first = rows[order], lengths[order], first[order]
@@ -181,7 +161,7 @@ def expected_counts(model: Model, rows: np.ndarray, lengths: np.ndarray, first:
     now = np.where(first[:, None], model.start, model.anywhere)
     for t in range(longest):
         n = going[t]
-        now = (now[:n] if t == 0 else now[:n] @ model.moves) * model.emits[rows[:n, t]]
+        now = (now[:n] if t == 0 else now[:n] @ model.moves) * emits[rows[:n, t]]
         scale[t, :n] = now.sum(axis=1, keepdims=True)
         now = now / scale[t, :n]
         ahead[t, :n] = now
@@ -189,74 +169,125 @@ def expected_counts(model: Model, rows: np.ndarray, lengths: np.ndarray, first:
     behind = np.ones((len(rows), states))
     for t in range(longest - 1, 0, -1):
         n = going[t]
-        coming = behind[:n] * model.emits[rows[:n, t]] / scale[t, :n]
+        coming = behind[:n] * emits[rows[:n, t]] / scale[t, :n]
         moves += ahead[t - 1, :n].T @ coming
         ahead[t, :n] *= behind[:n]
         behind[:n] = coming @ model.moves.T
     ahead[0] *= behind
     inside = rows[:, :longest].T
-    uses = np.stack([np.bincount(inside.ravel(), ahead[..., k].ravel(), len(model.emits))[:-1] for k in range(states)], axis=1)
+    uses = np.stack([np.bincount(inside.ravel(), ahead[..., k].ravel(), len(emits))[:-1] for k in range(states)], axis=1)
     return uses, moves * model.moves, ahead[0][first].sum(axis=0)
 
 
-def first_model(symbols: list[bytes], shares: np.ndarray, states: int) -> Model:
-    """Train on a bounded sample of pieces, from states that start with random pieces."""
+def first_pieces(documents: DataFrame) -> list[list[bytes]]:
+    """One piece of each of ``FIRST_PIECES`` documents, chosen by a hash of ``doc_id`` and text."""
+    total = documents.count()
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("hash"), "text")
+    near = rows.where(in_share(F.col("hash"), (2.0 * FIRST_PIECES + 50) / max(1, total)))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = []
+            for number, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                words = [*words_of(text.as_py()), END]
+                begin = number % -(-len(words) // PIECE) * PIECE
+                pieces.append(words[begin : begin + PIECE])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces, pa.list_(pa.binary()))], ["hash", "piece"])
+
+    picked = pick_rows(near.mapInArrow(cut, "hash long, piece array<binary>"), F.col("hash"), FIRST_PIECES, total)
+    return [[bytes(w) for w in r["piece"]] for r in picked.collect()]
+
+
+def first_model(pieces: list[list[bytes]], states: int) -> tuple[Model, list[bytes], np.ndarray]:
+    """Train on a few pieces, from states that start with random ones; also the words and their uses."""
     random = np.random.default_rng(7)
-    rows, lengths, _ = pieces_of(symbols, len(shares))
-    uses = np.zeros((len(shares) + 1, states))
+    numbers = Numbers()
+    rows, lengths, _ = pieces_of([np.array([numbers[w] for w in p]) for p in pieces], -1)
+    rows[rows < 0] = len(numbers)
+    uses = np.zeros((len(numbers) + 1, states))
     if len(rows):
         owner = np.broadcast_to(random.integers(0, states, len(rows))[:, None], rows.shape)
         np.add.at(uses, (rows, owner), 1.0)
-    model = fit_model(uses[:-1], 50.0 * np.eye(states), np.ones(states), shares)
+    uses, tokens = uses[:-1], int(lengths.sum())
+    model = fit_model(uses.sum(axis=0), 50.0 * np.eye(states), np.ones(states), tokens, len(numbers))
     for _ in range(FIRST_PASSES if len(rows) else 0):
-        model = fit_model(*expected_counts(model, rows, lengths, np.ones(len(rows), bool)), shares)
-    return model
+        uses, moves, start = expected_counts(model, model.emits(uses), rows, lengths, np.ones(len(rows), bool))
+        model = fit_model(uses.sum(axis=0), moves, start, tokens, len(numbers))
+    return model, list(numbers), uses
+
+
+def columns_of(states: int) -> list[str]:
+    return [f"s{k}" for k in range(states)]
+
+
+def words_by_block(encoded: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` for the words of each block, with their numbers there (``at``)."""
+    listed = encoded.select("block", "known", F.posexplode("fresh").alias("pos", "word"))
+    return listed.select(F.col("block").alias("of_block"), (F.col("known") + F.col("pos")).alias("at"), "word").join(table, "word", "left")
+
+
+def read_uses(words: pa.Table, states: int) -> np.ndarray:
+    """Uses by a word's number in its block; words without a row in the table have none."""
+    uses = np.zeros((len(words), states))
+    uses[words["at"].to_numpy()] = np.stack([words[c].fill_null(0).to_numpy() for c in columns_of(states)], axis=1)
+    return uses
+
 
+def counter(shared: Broadcast, states: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that adds up expected counts over a block of texts under the shared model."""
 
-def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, passes: int = PASSES) -> Model:
-    """Baum-Welch over the ``symbols`` of all rows of ``encoded``.
+    def gather(texts: pa.Table, words: pa.Table) -> pa.Table:
+        current, emits = shared.value, shared.value.emits(read_uses(words, states))
+        numbers = [unpack(s.as_py()) for s in texts["symbols"]]
+        counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *numbers]), minlength=len(words))
+        rows, lengths, text = pieces_of(numbers, len(words))
+        first = np.diff(text, prepend=-1) != 0
+        uses, moves, start = np.zeros((len(words), states)), np.zeros((states, states)), np.zeros(states)
+        for at in range(0, len(rows), TOGETHER):
+            part = slice(at, at + TOGETHER)
+            more = expected_counts(current, emits, rows[part], lengths[part], first[part])
+            uses, moves, start = uses + more[0], moves + more[1], start + more[2]
+        at = words["at"].to_numpy()
+        used = np.flatnonzero(counts[at])
+        # Kind 0 are words. The others carry the starts (1) and the moves from each state.
+        kind = np.concatenate([np.zeros(len(used)), 1 + np.arange(states + 1)])
+        word = pa.concat_arrays([words["word"].combine_chunks().take(pa.array(used)), pa.nulls(states + 1, pa.binary())])
+        n = np.concatenate([counts[at[used]], np.zeros(states + 1)])
+        values = np.vstack([np.round(uses[at[used]] * GRAIN) / GRAIN, start, moves]).astype(np.float32)
+        columns = [pa.array(kind.astype(np.int32)), word, pa.array(n.astype(np.int64)), *(pa.array(v) for v in values.T)]
+        return pa.table(columns, ["kind", "word", "n", *columns_of(states)])
 
-    A first guess comes from one piece of each of ``FIRST_PIECES`` documents,
-    chosen by a hash of ``doc_id`` and text. Without any row all states are alike.
+    return gather
+
+
+def train(encoded: DataFrame, seen: Column, pieces: list[list[bytes]], states: int = STATES, passes: int = PASSES) -> tuple[Model, DataFrame]:
+    """Baum-Welch over all rows of ``encoded`` where ``seen`` is true, from a first guess by ``pieces``.
+
+    Also returns the table of words: ``word``, its count ``n``, and its expected
+    uses in each state. Without any row all states are alike.
     """
-    count = F.ceil(F.octet_length("symbols") / (2 * PIECE))
-    begin = F.pmod(F.xxhash64("doc_id", F.lit(1)), count) * (2 * PIECE) + 1
-    piece = F.substring("symbols", begin.cast("int"), F.lit(2 * PIECE)).alias("piece")
-    order = F.xxhash64("doc_id", "symbols")
-    picked = pick_rows(encoded.select(order.alias("hash"), piece), F.col("hash"), FIRST_PIECES, encoded.count()).collect()
-    shares = vocabulary.shares
-    model = first_model([bytes(r["piece"]) for r in picked], shares, states)
-    for _ in range(passes if picked else 0):
-        shared = encoded.sparkSession.sparkContext.broadcast(model)
-
-        def gather(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            current = shared.value
-            uses, moves, start = np.zeros((len(shares), states)), np.zeros((states, states)), np.zeros(states)
-            for batch in batches:
-                rows, lengths, text = pieces_of(batch.column(0).to_pylist(), len(shares))
-                first = np.diff(text, prepend=-1) != 0
-                for at in range(0, len(rows), TOGETHER):
-                    part = slice(at, at + TOGETHER)
-                    more = expected_counts(current, rows[part], lengths[part], first[part])
-                    uses, moves, start = uses + more[0], moves + more[1], start + more[2]
-            used = np.flatnonzero(uses.any(axis=1))
-            # Negative rows carry the starts (-1) and the moves from each state.
-            keys = np.concatenate([used, -1 - np.arange(states + 1)]).astype(np.int32)
-            values = np.vstack([uses[used], start, moves])
-            columns = [pa.array(keys), *(pa.array(values[:, k].astype(np.float32)) for k in range(states))]
-            yield pa.RecordBatch.from_arrays(columns, ["symbol", *(f"s{k}" for k in range(states))])
-
-        kinds = ", ".join(["symbol int", *(f"s{k} float" for k in range(states))])
-        sums = encoded.select("symbols").mapInArrow(gather, kinds).groupBy("symbol").agg(*(F.sum(f"s{k}") for k in range(states)))
-        table = np.zeros((len(shares) + states + 1, states))
-        for row in sums.collect():
-            table[row[0]] = row[1:]
-        own = table[-1 - states :][::-1]
-        model = fit_model(table[: len(shares)], own[1:], own[0], shares)
-    return model
-
-
-def log_likelihoods(model: Model, symbols: list[bytes]) -> np.ndarray:
+    names = columns_of(states)
+    model, known, uses = first_model(pieces, states)
+    guess = pa.table([pa.array(known, pa.binary()), *(pa.array(u, pa.float32()) for u in uses.T)], ["word", *names])
+    table = encoded.sparkSession.createDataFrame(guess)
+    texts = encoded.where(seen).select("block", "symbols")
+    kinds = ", ".join(["kind int, word binary, n long", *(f"{c} float" for c in names)])
+    with freeing_shuffles(encoded.sparkSession):
+        for _ in range(passes):
+            shared = encoded.sparkSession.sparkContext.broadcast(model)
+            words = words_by_block(encoded, table.select("word", *names))
+            sums = texts.groupBy("block").cogroup(words.groupBy("of_block")).applyInArrow(counter(shared, states), kinds)
+            sums = sums.groupBy("kind", "word").agg(F.sum("n").alias("n"), *(F.sum(c).cast("float").alias(c) for c in names))
+            sums = store(sums, "word-states")
+            table = sums.where("kind = 0").drop("kind")
+            found = {r[0]: r for r in sums.groupBy("kind").agg(F.sum("n"), F.count("*"), *(F.sum(c) for c in names)).collect()}
+            own = np.array([found[k][3:] if k in found else [0.0] * states for k in range(states + 2)])
+            tokens, distinct = found[0][1:3] if 0 in found else (0, 0)
+            model = fit_model(own[0], own[2:], own[1], tokens, distinct)
+    return model, table
+
+
+def log_likelihoods(model: Model, emits: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
     """Natural logarithm of each text's exact probability.
 
     The forward recursion is linear, so each piece gives a matrix from the
@@ -264,15 +295,15 @@ def log_likelihoods(model: Model, symbols: list[bytes]) -> np.ndarray:
     order. A long text takes no more steps than a short one.
     """
     states = len(model.start)
-    rows, _, text = pieces_of(symbols, len(model.emits) - 1)
+    rows, _, text = pieces_of(texts, len(emits) - 1)
     first = np.diff(text, prepend=-1) != 0
-    out, now = np.zeros(len(symbols)), model.start
+    out, now = np.zeros(len(texts)), model.start
     for at in range(0, len(rows), TOGETHER):
         part, fresh = rows[at : at + TOGETHER], first[at : at + TOGETHER]
-        steps = np.where(fresh[:, None, None], np.eye(states), model.moves) * model.emits[part[:, 0]][:, None]
+        steps = np.where(fresh[:, None, None], np.eye(states), model.moves) * emits[part[:, 0]][:, None]
         logs = np.zeros(len(part))
         for t in range(1, PIECE):
-            steps = (steps.reshape(-1, states) @ model.moves).reshape(steps.shape) * model.emits[part[:, t]][:, None]
+            steps = (steps.reshape(-1, states) @ model.moves).reshape(steps.shape) * emits[part[:, t]][:, None]
             if t % 8 == 0 or t == PIECE - 1:
                 total = steps.sum(axis=(1, 2))
                 steps /= total[:, None, None]
@@ -285,7 +316,7 @@ def log_likelihoods(model: Model, symbols: list[bytes]) -> np.ndarray:
     return out
 
 
-def score(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
+def score(encoded: DataFrame, model: Model, table: DataFrame) -> DataFrame:
     """Replace what ``encode`` added by the scores of each row of ``encoded``.
 
     Adds ``n_tokens`` and ``n_known`` (words and the end of the text),
@@ -293,46 +324,28 @@ def score(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model:
     ``score`` (log10 probability under the model). Rows that repeat, or have no
     ``doc_id``, are scored like any other.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast((vocabulary, model))
-    names = [n for n in encoded.columns if n not in ("symbols", "others", "row")]
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    names = [n for n in encoded.columns if n not in ("symbols", "block", "fresh", "known")]
+    states = len(model.start)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, hidden = shared.value
-        plain = np.log10(np.maximum(words.shares, 1e-300))
-        plain[words.rare] = 0
-        for batch in batches:
-            symbols = batch.column(batch.schema.get_field_index("symbols")).to_pylist()
-            texts = [np.frombuffer(s, np.uint16) for s in symbols]
-            found = {
-                "n_tokens": pa.array([len(t) for t in texts], pa.int64()),
-                "common": pa.array([int((t != words.rare).sum()) for t in texts], pa.int64()),
-                "plain": pa.array([float(plain[t].sum()) for t in texts], pa.float64()),
-                "hidden": pa.array(log_likelihoods(hidden, symbols) / np.log(10), pa.float64()),
-            }
-            kept = [batch.column(batch.schema.get_field_index(n)) for n in names]
-            row = batch.column(batch.schema.get_field_index("row"))
-            yield pa.RecordBatch.from_arrays([*kept, row, *found.values()], [*names, "row", *found])
+    def scan(texts: pa.Table, words: pa.Table) -> pa.Table:
+        current = shared.value
+        numbers = [unpack(s.as_py()) for s in texts["symbols"]]
+        lengths = np.array([len(t) for t in numbers])
+        begins, tokens = np.cumsum(lengths) - lengths, np.concatenate(numbers)
+        counts = np.zeros(len(words), np.int64)
+        counts[words["at"].to_numpy()] = words["n"].fill_null(0).to_numpy()
+        found = {
+            "n_tokens": pa.array(lengths, pa.int64()),
+            "n_known": pa.array(np.add.reduceat((counts > 0).astype(np.int64)[tokens], begins)),
+            "base_score": pa.array(np.add.reduceat(np.log10(current.shares(counts))[tokens], begins)),
+            "score": pa.array(log_likelihoods(current, current.emits(read_uses(words, states)), numbers) / np.log(10)),
+        }
+        return pa.table([*(texts[n] for n in names), *found.values()], [*names, *found])
 
     kinds = [f"`{n}` {encoded.schema[n].dataType.simpleString()}" for n in names]
-    scored = encoded.drop("others").mapInArrow(scan, ", ".join([*kinds, "row long, n_tokens long, common long, plain double, hidden double"]))
-    rare = encoded.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("uses"))
-    seen = F.coalesce("n", F.lit(0))
-    of_rare = (
-        rare.join(counts, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(seen > 0, F.col("uses")).otherwise(0)).alias("seen"),
-            F.sum(F.col("uses") * F.log10(seen + 0.5)).alias("logs"),
-            F.sum("uses").alias("rare"),
-        )
-    )
-    none = F.lit(0)
-    rare_uses, logs = F.coalesce("rare", none), F.coalesce("logs", none)
-    scale, rare_scale = float(np.log10(vocabulary.scale)), float(np.log10(vocabulary.rare_scale))
-    return scored.join(of_rare, "row", "left").select(
-        *names,
-        "n_tokens",
-        (F.col("common") + F.coalesce("seen", none)).cast("long").alias("n_known"),
-        (F.col("plain") + logs - rare_uses * scale).alias("base_score"),
-        (F.col("hidden") + logs - rare_uses * rare_scale).alias("score"),
+    words = words_by_block(encoded, table).drop("word")
+    return (
+        encoded.drop("fresh", "known").groupBy("block").cogroup(words.groupBy("of_block"))
+        .applyInArrow(scan, ", ".join([*kinds, "n_tokens long, n_known long, base_score double, score double"]))
     )

@@ -122,12 +122,10 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     A fifth of the documents is held out from training.
     """
     documents = read_table(spark, base, "documents").select("doc_id", in_fold(1, 5).alias("held_out"), "text")
-    training = documents.where("not held_out")
-    counts = store(hidden_markov.count_words(training), "word-counts")
-    vocabulary = hidden_markov.read_vocabulary(counts, training.select("doc_id").count())
-    encoded = store(hidden_markov.encode(documents, vocabulary), "word-symbols")
-    model = hidden_markov.train(encoded.where("not held_out"), vocabulary)
-    return hidden_markov.score(encoded, counts, vocabulary, model).withColumn("train_tokens", F.lit(vocabulary.total).cast("long"))
+    encoded = store(hidden_markov.encode(documents), "word-symbols")
+    pieces = hidden_markov.first_pieces(documents.where("not held_out"))
+    model, table = hidden_markov.train(encoded, ~F.col("held_out"), pieces)
+    return hidden_markov.score(encoded, model, table).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
 def _span_list(spans: Column, kind: str) -> Column:
