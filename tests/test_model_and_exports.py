@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from turnstile.functions.rules import DEFAULT_AS_OF
 from turnstile.operators import snapshot
 from turnstile.plans import churn_model, exports
 from turnstile.session import run_folder
-from turnstile.sources.tables import known_on, load_sources
+from turnstile.sources.tables import known_on, load_sources, load_timed_sources
 
 
 def test_churn_model_beats_chance_on_held_out_tickets(spark, sf001):
@@ -49,3 +50,20 @@ def test_history_rebuilds_every_day(spark, sf001):
 
 def test_history_runs_every_day():
     assert exports.history_dates(date(2024, 3, 1), 3) == [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
+
+
+def test_refresh_finds_rows_that_arrive_late_with_an_old_date(spark, sf001):
+    src = load_timed_sources(spark, sf001)
+    stored = snapshot.member_snapshot(src, DEFAULT_AS_OF, ordered=False).limit(0)
+    none = replace(src, **{t: getattr(src, t).limit(0) for t in ("pass_events", "attendance", "revenue", "status_feed")})
+    feed = src.status_feed.join(src.tickets.select("ticketid", "sk_ticket"), "ticketid")
+    sales = src.revenue.drop("sk_ticket").join(src.pass_events.select("bookingitemid", "sk_ticket"), "bookingitemid")
+    for table, dated, known in (("status_feed", "eventdate", feed), ("revenue", "recorddate", sales)):
+        late = known.where(F.col("loaded_at") > F.col(dated) + F.expr("INTERVAL 3 DAYS")).orderBy("loaded_at", "sk_ticket").first()
+        since = late["loaded_at"] - timedelta(days=1)
+        key = "ticketid" if table == "status_feed" else "bookingitemid"
+        row = getattr(src, table).where((F.col(key) == late[key]) & (F.col(dated) == F.lit(late[dated])))
+        # Only this row is new: all events count as loaded before.
+        changed = replace(none, **{"pass_events": src.pass_events.withColumn("loaded_at", F.lit(since)), table: row})
+        found = exports.affected_tickets(changed, stored, since, since.date(), since.date())
+        assert late["sk_ticket"] in {r["sk_ticket"] for r in found.collect()}

@@ -133,18 +133,17 @@ def snapshot_history_merge(spark: SparkSession, base: str, as_of: AsOf = rules.D
 def affected_tickets(src: Sources, stored: DataFrame, since: datetime, as_of_before: AsOf, as_of: AsOf) -> DataFrame:
     """Tickets whose report row can differ between the stored and a new run.
 
-    New event and check-in rows are found by load time; feed and revenue
-    rows, which carry no load time, by their own timestamps. Tickets sharing
-    a booking item with new revenue are included, and so are stored tickets
-    whose lapse day falls between the two report dates, since lapse needs
-    no event.
+    New rows are found by load time, so a row that arrives late with an old
+    date counts as new (see ``load_timed_sources``). Tickets sharing a booking
+    item with new revenue are included, and so are stored tickets whose lapse
+    day falls between the two report dates, since lapse needs no event.
     """
     after = F.lit(since)
     by_events = src.pass_events.where(F.col("loaded_at") > after).select("sk_ticket")
     by_visits = src.attendance.where(F.col("loaded_at") > after).select("sk_ticket")
-    feed_ids = src.status_feed.where(F.col("eventdate") > after).select("ticketid").distinct()
+    feed_ids = src.status_feed.where(F.col("loaded_at") > after).select("ticketid").distinct()
     by_feed = src.tickets.join(feed_ids, "ticketid", "left_semi").select("sk_ticket")
-    new_items = src.revenue.where(F.col("recorddate") > after).select("bookingitemid").distinct()
+    new_items = src.revenue.where(F.col("loaded_at") > after).select("bookingitemid").distinct()
     by_revenue = src.pass_events.join(new_items, "bookingitemid", "left_semi").select("sk_ticket")
     lapse = lapse_date(anchor_date())
     by_clock = stored.where((lapse > as_of_lit(as_of_before)) & (lapse <= as_of_lit(as_of))).select("sk_ticket")
@@ -179,7 +178,7 @@ def refresh_snapshot(
     """Bring a stored snapshot to ``as_of`` by recomputing only affected tickets.
 
     ``stored`` was computed as of ``as_of_before`` from rows loaded up to
-    ``since``. Dimension tables are taken as unchanged since then.
+    ``since``. All fact tables of ``src`` need ``loaded_at``. Dimension tables are taken as unchanged since then.
     """
     changed = affected_tickets(src, stored, since, as_of_before, as_of)
     fresh = snapshot.member_snapshot(restrict_sources(src, changed), as_of, ordered=False)

@@ -43,10 +43,15 @@ TABLE_DDL: dict[str, str] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
 
+#: The rows of two tables with the time each reached the warehouse.
+LOADS_DDL: dict[str, str] = {
+    f"{table}_loads": f"{TABLE_DDL[table]}, loaded_at TIMESTAMP_NTZ" for table in ("revenue", "status_feed")
+}
+
 
 def schema_of(table: str) -> StructType:
     """The declared StructType of a source table."""
-    return StructType.fromDDL(TABLE_DDL[table])
+    return StructType.fromDDL((TABLE_DDL | LOADS_DDL)[table])
 
 
 def first_column(table: str) -> str:

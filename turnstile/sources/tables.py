@@ -51,6 +51,15 @@ def load_sources(spark: SparkSession, base: str) -> Sources:
     return Sources(**{name: load_table(spark, base, name) for name in TABLE_NAMES})
 
 
+def load_timed_sources(spark: SparkSession, base: str) -> Sources:
+    """The source tables, with ``loaded_at`` in revenue and the status feed as well."""
+    return replace(
+        load_sources(spark, base),
+        revenue=load_table(spark, base, "revenue_loads"),
+        status_feed=load_table(spark, base, "status_feed_loads"),
+    )
+
+
 def _not_after(name: str, bound) -> Column:
     """True unless the column is known to fall after ``bound`` (a missing value never excludes).
 
