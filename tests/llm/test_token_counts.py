@@ -18,7 +18,7 @@ def ranks() -> dict[bytes, int]:
 
 def test_any_edit_gives_the_count_of_the_new_text(ranks):
     counter, rng = Counter(ranks, leaf=3), random.Random(5)
-    pieces = ["word", " ", "  ", "\n", "12", "é", "'s", "!?", "\t ", "日本", "A", "\x85", "\x1c"]
+    pieces = ["word", " ", "  ", "\n", "12", "é", "'s", "!?", "\t ", "日本", "A", "\x85", "\x1c", "'", "r", "e"]
     for _ in range(400):
         text = "".join(rng.choices(pieces, k=rng.randrange(0, 60)))
         tree = counter.tree(text)
@@ -31,6 +31,13 @@ def test_any_edit_gives_the_count_of_the_new_text(ranks):
             assert tuple(tree[:, leaves:].sum(axis=1)) == (len(text), counter.tokens(text))
 
 
+def test_an_edit_completes_a_contraction_across_leaves(ranks):
+    counter = Counter(ranks, leaf=2)
+    tree = counter.tree("we'r")
+    text, _ = counter.replace("we'r", tree, 4, 4, "e")
+    assert (text, tree[1, 1]) == ("we're", counter.tokens("we're"))
+
+
 def test_only_the_edited_region_is_encoded(ranks):
     counter = Counter(ranks)
     text = "some words here " * 50_000

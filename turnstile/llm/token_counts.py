@@ -79,6 +79,8 @@ class Counter:
         while before > 0 and text[before].isspace():  # how white space is split depends on all of it
             before -= 1
         first, begin = _leaf_at(tree, max(0, before))
+        if begin and text[begin - 1] == "'":  # the edit may complete a contraction that starts there
+            first, begin = _leaf_at(tree, begin - 1)
         last, old_end = _leaf_at(tree, max(0, end - 1))
         old_end += tree[0, last]
         last, at, shift, pieces = last + 1, begin, len(edited) - len(text), []
