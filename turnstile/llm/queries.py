@@ -8,6 +8,7 @@ operator found.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from turnstile.llm import (
     decontamination,
     hidden_markov,
     language_id,
+    merkle_manifest,
     personal_data,
     secret_scan,
     sharding,
@@ -168,3 +170,30 @@ def private_details(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(_span_list(sure, "kind"), 256).alias("base_sha256"),
         _span_list(F.array_sort(keyed), "kind").alias("spans"),
     )
+
+
+def manifest_proofs(spark: SparkSession, base: str) -> DataFrame:
+    """A proof for every document under one root, tried on a copy with some altered texts.
+
+    The copy has A-Z lower-cased in about a fifth of the texts, chosen by a
+    checksum of ``doc_id``. ``verified`` is false where that changed the text.
+    """
+    documents = read_table(spark, base, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rows = documents.select(
+        "doc_id",
+        "source",
+        merkle_manifest.row_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(in_fold(0, 5), merkle_manifest.row_digest(*fields, lowered)).alias("altered"),
+    )
+    proven = merkle_manifest.build_manifest(rows, "source", ["doc_id"], "leaf")
+    path = F.col("path")
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle_manifest.siblings_digest(path).alias("proof_sha256"),
+        merkle_manifest.fold(F.coalesce("altered", "leaf"), path).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
