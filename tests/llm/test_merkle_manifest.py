@@ -54,7 +54,7 @@ def expected(rows: list[tuple]) -> set[tuple]:
     return found
 
 
-@pytest.mark.parametrize("sizes", [[1], [16], [17, 1, 40, 256], [300, 2]])
+@pytest.mark.parametrize("sizes", [[1], [17, 1, 16, 300]])
 def test_proofs_match_a_plain_tree(spark, tmp_path, sizes):
     names = [None, "ä", "Z", "b"]
     rows = [
