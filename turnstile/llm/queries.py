@@ -18,6 +18,7 @@ from turnstile.llm import (
     hidden_markov,
     language_id,
     merkle_manifest,
+    minmax_dedup,
     personal_data,
     secret_scan,
     sharding,
@@ -197,3 +198,8 @@ def manifest_proofs(spark: SparkSession, base: str) -> DataFrame:
         merkle_manifest.siblings_digest(path).alias("proof_sha256"),
         merkle_manifest.fold(F.coalesce("altered", "leaf"), path).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Group of every document by shared word shingles, and whether it is the one to keep."""
+    return minmax_dedup.near_duplicates(read_table(spark, base, "documents"))
