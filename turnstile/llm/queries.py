@@ -20,6 +20,7 @@ from turnstile.llm import (
     merkle_manifest,
     minmax_dedup,
     personal_data,
+    phrases,
     secret_scan,
     sharding,
     simhash_dedup,
@@ -203,3 +204,8 @@ def manifest_proofs(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Group of every document by shared word shingles, and whether it is the one to keep."""
     return minmax_dedup.near_duplicates(read_table(spark, base, "documents"))
+
+
+def common_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language in ``documents`` whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, base, "documents").select("lang", "text"))
