@@ -20,7 +20,7 @@ frequent word pass; the few rare ones that slip through cost only time.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,7 +42,7 @@ REPORTED = 2000
 #: Stands for an unknown language.
 NO_LANGUAGE = "und"
 #: Words in a block of texts, and in a range of phrases; both bound the memory of a task.
-BLOCK, RANGE = 1 << 21, 1 << 22
+BLOCK, RANGE = 1 << 21, 1 << 20
 #: Bits of the filter for frequent words: about 16 for each of them, up to this many.
 MOST_BITS = 1 << 28
 SLICE = 1 << 20
@@ -132,18 +132,20 @@ class Transducer:
     words: list[bytes]
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-    def pack(self) -> tuple[list[bytes], list[int], bytes]:
-        """Words, states by level, and the states compressed, equal bytes of all numbers together."""
-        planes = []
+    def pack(self) -> tuple[list[int], bytes]:
+        """Bytes of the words and states by level, and both compressed, equal bytes of all numbers together."""
+        words = b" ".join(self.words)
+        planes = [words]
         for parent, label, weight in self.levels:
             for numbers in (np.diff(parent, prepend=0), label, weight):
                 planes.append(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
-        return self.words, [len(level[0]) for level in self.levels], pa.compress(b"".join(planes), "zstd", asbytes=True)
+        return [len(words), *(len(level[0]) for level in self.levels)], pa.compress(b"".join(planes), "zstd", asbytes=True)
 
     @classmethod
-    def unpack(cls, words: list[bytes], sizes: list[int], packed: bytes) -> Transducer:
-        data = np.frombuffer(pa.decompress(packed, sum(sizes) * 24, "zstd", asbytes=True), np.uint8)
-        levels, at = [], 0
+    def unpack(cls, sizes: list[int], packed: bytes) -> Transducer:
+        at, sizes = sizes[0], sizes[1:]
+        plain = pa.decompress(packed, at + sum(sizes) * 24, "zstd", asbytes=True)
+        data, words, levels = np.frombuffer(plain, np.uint8), plain[:at].split(b" ") if at else [], []
         for size in sizes:
             numbers = np.ascontiguousarray(data[at : at + 24 * size].reshape(3, 8, size).transpose(0, 2, 1)).view("<i8")[..., 0]
             levels.append((np.cumsum(numbers[0]), numbers[1], numbers[2]))
@@ -198,7 +200,7 @@ def unite(parts: list[Transducer], least: int) -> Transducer:
     return Transducer(words, levels).cut(0, len(levels[0][0]))
 
 
-_PACKED = "lang string, part long, words array<binary>, sizes array<long>, states binary"
+_PACKED = "lang string, part long, sizes array<long>, packed binary"
 
 
 def _packed_rows(rows: list[tuple[str, int, Transducer]]) -> pa.RecordBatch:
@@ -206,17 +208,15 @@ def _packed_rows(rows: list[tuple[str, int, Transducer]]) -> pa.RecordBatch:
     columns = [
         pa.array([r[0] for r in rows], pa.string()),
         pa.array([r[1] for r in rows], pa.int64()),
-        pa.array([p[0] for p in packed], pa.list_(pa.binary())),
-        pa.array([p[1] for p in packed], pa.list_(pa.int64())),
-        pa.array([p[2] for p in packed], pa.binary()),
+        pa.array([p[0] for p in packed], pa.list_(pa.int64())),
+        pa.array([p[1] for p in packed], pa.binary()),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "part", "words", "sizes", "states"])
+    return pa.RecordBatch.from_arrays(columns, ["lang", "part", "sizes", "packed"])
 
 
 def _unpacked(table: pa.Table) -> Iterator[Transducer]:
-    for row in table.select(["words", "sizes", "states"]).to_batches(max_chunksize=64):
-        for words, sizes, states in zip(*(column.to_pylist() for column in row.columns), strict=True):
-            yield Transducer.unpack(words, sizes, states)
+    for sizes, packed in zip(table["sizes"].to_pylist(), table["packed"], strict=True):
+        yield Transducer.unpack(sizes, packed.as_py())
 
 
 def block_transducers(documents: DataFrame, bits: np.ndarray, ranges: dict[str, int]) -> DataFrame:
