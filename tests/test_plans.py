@@ -1,4 +1,4 @@
-"""Plan shape: large tickets are spread, no Python in the plans, no products."""
+"""Plan shape: events shrink before they move, no Python in the plans, no products."""
 
 from __future__ import annotations
 
@@ -18,15 +18,13 @@ def formatted(df) -> str:
     return buf.getvalue()
 
 
-def test_no_task_gets_all_events_of_a_ticket(spark, sf001):
+def test_ticket_state_reduces_events_before_it_shuffles_them(spark, sf001):
     src = load_sources(spark, sf001)
     text = formatted(state.ticket_state(src.pass_events, src.event_types))
     assert text.count("pass_events.parquet") == 2
-    # Sorted streams of events are split by month; only one row per month or ticket meets by ticket alone.
-    by_ticket = [line for line in text.splitlines() if re.search(r"hashpartitioning\(sk_ticket#\d+L?, \d+\)", line)]
-    by_month = [line for line in text.splitlines() if re.search(r"hashpartitioning\(sk_ticket#\d+L?, _month#\d+", line)]
-    assert len(by_ticket) == 2
-    assert by_month
+    # The newest events are picked before and after their shuffle.
+    assert len(re.findall(r"^\(\d+\) WindowGroupLimit", text, re.MULTILINE)) == 2
+    assert "row_number" in text and "rn#" not in text
 
 
 def test_no_python_or_cartesian_in_report(spark, sf001):

@@ -54,7 +54,8 @@ def decode_events(pass_events: DataFrame, event_types: DataFrame, *extra: str) -
     )
 
 
-def _mark_columns() -> dict[str, F.Column]:
+def mark_columns() -> dict[str, F.Column]:
+    """Aggregates from which ``effective_cut`` finds the effective cancel."""
     etype = F.col("eventtype")
     return {
         "last_recurr_pay_date": F.max(F.when(etype == rules.PAY, F.col("sk_date"))),
@@ -81,7 +82,7 @@ def activity_marks(decoded: DataFrame) -> DataFrame:
 
     One hash aggregate with map-side combine.
     """
-    marks = decoded.groupBy("sk_ticket").agg(*[c.alias(n) for n, c in _mark_columns().items()])
+    marks = decoded.groupBy("sk_ticket").agg(*[c.alias(n) for n, c in mark_columns().items()])
     return marks.select(
         "sk_ticket", "last_recurr_pay_date", "last_upgrade_date",
         effective_cut().alias("effective_cancel_datetime"),
@@ -97,6 +98,11 @@ def _removed(cut: str = "effective_cancel_datetime"):
     return F.col(cut).isNotNull() & (ts.isNull() | (ts > F.col(cut)))
 
 
+def keep_until_cut(events: DataFrame) -> DataFrame:
+    """Events up to their ticket's ``effective_cancel_datetime``, or all where it is null."""
+    return events.where(_kept())
+
+
 def truncate_after_cancel(decoded: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Keep events at or before the effective cancel (all when there is none).
 
@@ -153,7 +159,7 @@ def _kept_by_month(placed: DataFrame) -> DataFrame:
     per month, however many events the ticket has.
     """
     month, ticket = Window.partitionBy("sk_ticket", "_month"), Window.partitionBy("sk_ticket")
-    marks = _mark_columns()
+    marks = mark_columns()
     months = (
         placed.select("sk_ticket", "_month", "eventtype", "sk_date", "sk_datetime")
         .withColumn("_own_cancel", marks["_last_cancel"].over(month))

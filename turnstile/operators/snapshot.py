@@ -41,8 +41,7 @@ from turnstile.operators.facts import (
     latest_feed_status,
     latest_revenue,
 )
-from turnstile.operators.history import decode_events, ranked_history
-from turnstile.operators.state import TICKET_STATE_SQL, ticket_state_from_history
+from turnstile.operators.state import TICKET_STATE_SQL, ticket_state
 from turnstile.sources.tables import Sources
 
 AsOf = date | str | None
@@ -285,7 +284,7 @@ def member_snapshot(src: Sources, as_of: AsOf, ordered: bool = True) -> DataFram
     is needed. Sorted by join date (newest first), then location id, unless
     ``ordered`` is false (for writers that partition the rows themselves).
     """
-    state = ticket_state_from_history(ranked_history(decode_events(src.pass_events, src.event_types)))
+    state = ticket_state(src.pass_events, src.event_types)
     tickets = distinct_ticket_rows(src.tickets, "ticketid", "customticketid", "recurringpaymentfrequency")
     per_ticket = (
         with_verdict(_joined_state(state), as_of)

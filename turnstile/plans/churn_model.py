@@ -44,7 +44,7 @@ def member_features(src: Sources, cutoff: date) -> DataFrame:
     day = as_of_lit(cutoff)
     src = known_on(src, cutoff)
     decoded = history.decode_events(src.pass_events.where(F.col("sk_date").isNotNull()), src.event_types)
-    st = state.ticket_state_from_history(history.ranked_history(decoded))
+    st = state.ticket_state_from_events(decoded)
     live = st.where(
         (F.col("last_active") == 1)
         & F.col("date_join").isNotNull()

@@ -220,14 +220,14 @@ def repeat_creations(spark: SparkSession, base: str) -> DataFrame:
     """Tickets with several distinct creation events and the one taken as the join."""
     src = load_sources(spark, base)
     decoded = history.decode_events(src.pass_events, src.event_types)
-    ranked = history.ranked_history(decoded)
     creations = (
-        ranked.where(F.col("eventtype") == rules.CREATE)
+        history.truncate_after_cancel(decoded)
+        .where(F.col("eventtype") == rules.CREATE)
         .groupBy("sk_ticket")
         .agg(F.size(F.collect_set(F.struct("bookingitemid", "sk_datetime"))).cast("long").alias("creations"))
         .where(F.col("creations") >= 2)
     )
-    st = state.ticket_state_from_history(ranked).select("sk_ticket", "date_join", "bookingitemid")
+    st = state.ticket_state_from_events(decoded).select("sk_ticket", "date_join", "bookingitemid")
     return creations.join(st, "sk_ticket").select("sk_ticket", "creations", "date_join", "bookingitemid")
 
 
