@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from turnstile.sources.schemas import TABLE_NAMES, schema_of
+from turnstile.sources.schemas import LOADS_DDL, TABLE_NAMES, schema_of
 from turnstile.sources.tables import Sources
 
 
@@ -43,7 +43,7 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def duck(sf001):
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in (*TABLE_NAMES, *LOADS_DDL):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
     return con
 

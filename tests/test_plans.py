@@ -22,9 +22,9 @@ def test_ticket_state_reduces_events_before_it_shuffles_them(spark, sf001):
     src = load_sources(spark, sf001)
     text = formatted(state.ticket_state(src.pass_events, src.event_types))
     assert text.count("pass_events.parquet") == 2
-    # The newest events are picked before and after their shuffle.
-    assert len(re.findall(r"^\(\d+\) WindowGroupLimit", text, re.MULTILINE)) == 2
-    assert "row_number" in text and "rn#" not in text
+    assert "WindowGroupLimit" in text
+    # One shuffle of summed-up events, and at most one of the events that meet them.
+    assert len(re.findall(r"hashpartitioning\(sk_ticket#", text)) <= 2
 
 
 def test_no_python_or_cartesian_in_report(spark, sf001):

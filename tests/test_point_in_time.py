@@ -6,8 +6,11 @@ event loaded on its own day at 23:00 unless a case loads it late.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, time
 
+from pyspark.sql import functions as F
+
 from tests.conftest import make_sources
 from tests.sqlcheck import assert_same, render, rows
 from tests.test_scenarios import DECLINED, scenario_rows
@@ -63,6 +66,23 @@ def test_late_load_is_unseen(spark):
     assert late[6]["cancel_days"] == 64
 
 
+def test_feed_and_revenue_rows_loaded_later_are_unseen(spark):
+    data = _loaded_on_own_day({})
+    src = make_sources(spark, data)
+
+    def loaded(table, at: datetime):
+        return table.withColumn("loaded_at", F.lit(at).cast("timestamp_ntz"))
+
+    # The feed closes ticket 23 on 02-20, before its lapse. Without their revenue rows, tickets are not in the report.
+    for at, tickets in ((datetime(2024, 3, 31, 23), 28), (datetime(2024, 4, 1), 0)):
+        late = replace(src, revenue=loaded(src.revenue, at))
+        assert snapshot.member_snapshot(known_on(late, PAST), PAST).count() == tickets
+    for at, status in ((datetime(2024, 3, 31, 23), "Terminated"), (datetime(2024, 4, 1), None)):
+        late = replace(src, status_feed=loaded(src.status_feed, at))
+        report = {r["sk_ticket"]: r for r in snapshot.member_snapshot(known_on(late, PAST), PAST).collect()}
+        assert report[23]["status_roller"] == status
+
+
 def test_before_any_ticket_exists(spark):
     assert _report(spark, _loaded_on_own_day({}), date(2024, 1, 9)) == {}
 

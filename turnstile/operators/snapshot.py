@@ -276,13 +276,12 @@ def status_flags(state: DataFrame, src: Sources, as_of: AsOf, keep: tuple[str, .
     )
 
 
-def member_snapshot(src: Sources, as_of: AsOf, ordered: bool = True) -> DataFrame:
-    """Current-state report of every monthly membership ticket (38 columns).
+def members_in_scope(src: Sources, as_of: AsOf) -> DataFrame:
+    """Every ticket of the membership report with all columns that the report is built from.
 
     Rows are unique per ``sk_ticket``: ticket rows are de-duplicated first
-    and every lookup is unique on its key, so no distinct over the wide row
-    is needed. Sorted by join date (newest first), then location id, unless
-    ``ordered`` is false (for writers that partition the rows themselves).
+    and every lookup is unique on its key. Reports on members start here, so
+    that the events are read no more often than for the ticket state.
     """
     state = ticket_state(src.pass_events, src.event_types)
     tickets = distinct_ticket_rows(src.tickets, "ticketid", "customticketid", "recurringpaymentfrequency")
@@ -303,12 +302,19 @@ def member_snapshot(src: Sources, as_of: AsOf, ordered: bool = True) -> DataFram
         .join(bookings, "sk_booking", "left")
         .withColumn("purchase_key", purchase_key())
     )
-    wide = (
-        with_customer_ids(located, src.customers)
-        .join(latest_feed_status(src.status_feed), "ticketid", "left")
-        .withColumns({"is_monthly": is_monthly(), "event_status": event_status(as_of)})
+    return located.join(latest_feed_status(src.status_feed), "ticketid", "left").withColumns(
+        {"is_monthly": is_monthly(), "event_status": event_status(as_of)}
     )
-    report = wide.select(
+
+
+def member_snapshot(src: Sources, as_of: AsOf, ordered: bool = True) -> DataFrame:
+    """Current-state report of every monthly membership ticket (38 columns).
+
+    No distinct over the wide row is needed, as ``members_in_scope`` is unique
+    per ticket. Sorted by join date (newest first), then location id, unless
+    ``ordered`` is false (for writers that partition the rows themselves).
+    """
+    report = with_customer_ids(members_in_scope(src, as_of), src.customers).select(
         *SNAPSHOT_COLUMNS[:12],
         date_cancel().alias("date_cancel"),
         date_termination().alias("date_termination"),

@@ -11,7 +11,7 @@ from turnstile.functions import rules
 from turnstile.functions.columns import anchor_date, as_of_lit, lapse_date, month_start
 from turnstile.operators import snapshot
 from turnstile.session import run_folder
-from turnstile.sources.tables import Sources, known_on, load_sources
+from turnstile.sources.tables import Sources, known_on, load_sources, load_timed_sources
 
 AsOf = date | str
 
@@ -124,7 +124,7 @@ def build_snapshot_history(spark: SparkSession, src: Sources, days: list[date],
 
 def snapshot_history_merge(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:
     """Period history of the report's status columns over a week of daily runs."""
-    src = load_sources(spark, base)
+    src = load_timed_sources(spark, base)
     return build_snapshot_history(spark, src, history_dates(as_of), run_folder(spark, "snapshot_history"))
 
 

@@ -13,7 +13,7 @@ from turnstile.functions import rules
 from turnstile.functions.columns import anchor_date, as_of_lit, is_monthly, lapse_date
 from turnstile.operators import churn, facts, history, snapshot, state
 from turnstile.session import checkpoint_root, run_folder
-from turnstile.sources.tables import KNOWN_ON_SQL, Sources, known_on, load_sources
+from turnstile.sources.tables import KNOWN_ON_SQL, Sources, known_on, load_sources, load_timed_sources
 
 AsOf = date | str
 
@@ -138,7 +138,7 @@ def point_in_time_snapshot(spark: SparkSession, base: str, as_of: AsOf | None =
     what a run on that date would have shown, not today's view of it.
     """
     day = EARLIER_AS_OF if as_of is None else as_of
-    return snapshot.member_snapshot(known_on(load_sources(spark, base), day), day)
+    return snapshot.member_snapshot(known_on(load_timed_sources(spark, base), day), day)
 
 
 def verdict_changes_between(

@@ -621,8 +621,13 @@ def survival_curve(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_A
     duration = F.when(end.isNotNull(), F.greatest(F.lit(0), F.datediff(end, F.col("date_join")))).otherwise(
         F.datediff(as_of_lit(as_of), F.col("date_join"))
     )
-    per_t = subjects.groupBy(duration.cast("long").alias("t")).agg(
-        F.count("*").alias("n"), F.count(F.when(end.isNotNull(), F.lit(1))).alias("events")
+    return survival_steps(subjects.select(duration.alias("duration"), end.isNotNull().alias("ended"), F.lit(1).alias("n")))
+
+
+def survival_steps(subjects: DataFrame) -> DataFrame:
+    """The survival curve of ``n`` subjects per row, with a ``duration`` in days that either ``ended`` or goes on."""
+    per_t = subjects.groupBy(F.col("duration").cast("long").alias("t")).agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("ended"), F.col("n")).otherwise(0)).alias("events")
     )
     from_here = Window.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_risk = per_t.withColumn("at_risk", F.sum("n").over(from_here))

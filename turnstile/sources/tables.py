@@ -78,23 +78,26 @@ def known_on(src: Sources, day: date | str) -> Sources:
 
     A row counts when its own date is on or before ``day`` and, for tables
     that record one, its load time is before the next midnight, so a late
-    load does not leak into a past report. A missing date or load time
-    cannot place the row in time and keeps it, as the current report does.
+    load does not leak into a past report. ``load_timed_sources`` reads all
+    fact tables with their load times. A missing date or load time cannot
+    place the row in time and keeps it, as the current report does.
     Dimension tables and event types are current: they carry no history.
     """
     end = day if isinstance(day, date) else date.fromisoformat(str(day))
     next_midnight = datetime.combine(end + timedelta(days=1), time())
+
+    def loaded(table: DataFrame) -> DataFrame:
+        return table.where(_before("loaded_at", next_midnight)) if "loaded_at" in table.columns else table
+
     return replace(
         src,
-        pass_events=src.pass_events.where(_not_after("sk_date", end) & _before("loaded_at", next_midnight)),
+        pass_events=loaded(src.pass_events).where(_not_after("sk_date", end)),
         tickets=src.tickets.where(_not_after("created_date", end)),
-        revenue=src.revenue.where(_before("recorddate", next_midnight)),
-        attendance=src.attendance.where(
-            _not_after("sk_date_checkin", end)
-            & _before("checkindatetime", next_midnight)
-            & _before("loaded_at", next_midnight)
+        revenue=loaded(src.revenue).where(_before("recorddate", next_midnight)),
+        attendance=loaded(src.attendance).where(
+            _not_after("sk_date_checkin", end) & _before("checkindatetime", next_midnight)
         ),
-        status_feed=src.status_feed.where(_before("eventdate", next_midnight)),
+        status_feed=loaded(src.status_feed).where(_before("eventdate", next_midnight)),
     )
 
 
@@ -106,10 +109,14 @@ pass_events AS (SELECT * FROM main.pass_events
     WHERE coalesce(sk_date <= DATE '$day', true)
       AND coalesce(loaded_at < DATE '$day' + INTERVAL 1 DAY, true)),
 tickets AS (SELECT * FROM main.tickets WHERE coalesce(created_date <= DATE '$day', true)),
-revenue AS (SELECT * FROM main.revenue WHERE coalesce(recorddate < DATE '$day' + INTERVAL 1 DAY, true)),
+revenue AS (SELECT * FROM main.revenue_loads
+    WHERE coalesce(recorddate < DATE '$day' + INTERVAL 1 DAY, true)
+      AND coalesce(loaded_at < DATE '$day' + INTERVAL 1 DAY, true)),
 attendance AS (SELECT * FROM main.attendance
     WHERE coalesce(sk_date_checkin <= DATE '$day', true)
       AND coalesce(checkindatetime < DATE '$day' + INTERVAL 1 DAY, true)
       AND coalesce(loaded_at < DATE '$day' + INTERVAL 1 DAY, true)),
-status_feed AS (SELECT * FROM main.status_feed WHERE coalesce(eventdate < DATE '$day' + INTERVAL 1 DAY, true))
+status_feed AS (SELECT * FROM main.status_feed_loads
+    WHERE coalesce(eventdate < DATE '$day' + INTERVAL 1 DAY, true)
+      AND coalesce(loaded_at < DATE '$day' + INTERVAL 1 DAY, true))
 """
