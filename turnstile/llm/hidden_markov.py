@@ -5,10 +5,11 @@ word and transition under the current model; the sums over all blocks give the
 next model. A scaled forward recursion then computes the exact probability of a
 text.
 
-Every word has a probability of its own in each state. These are kept in a table
-with one row per word, which grows with the vocabulary. Each block of texts has
-a list of its own words, and a join brings it their rows of that table, so no
-task holds the whole vocabulary.
+Every word has a probability of its own in each state. No task holds them for the
+whole vocabulary: each block of texts has a list of its own words, and a table
+holds one row for every word of every block. A pass over the texts adds up a
+word's uses in each block, and a sum over the blocks brings the total back to all
+of them.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.llm.staging import freeing_shuffles, in_share, pick_rows, store
+from turnstile.llm.staging import Rounds, freeing_shuffles, in_share, pick_rows
 
 #: Hidden states.
 STATES = 8
@@ -38,8 +39,8 @@ TOGETHER = 2048
 BLOCK = 1 << 22
 #: What each word counts for in all states together besides its uses, in words.
 PRIOR = 0.5
-#: Steps per use to which a block's expected uses are rounded, so that their table compresses well.
-GRAIN = 1024
+#: Steps to which the share of a state in a word's uses is rounded. A byte holds it, and a long those of up to eight states.
+GRAIN = 255
 #: Takes the place of a word at the end of each text.
 END = b""
 
@@ -216,75 +217,102 @@ def first_model(pieces: list[list[bytes]], states: int) -> tuple[Model, list[byt
     return model, list(numbers), uses
 
 
-def columns_of(states: int) -> list[str]:
-    return [f"s{k}" for k in range(states)]
+def pack_shares(uses: np.ndarray) -> np.ndarray:
+    """The share of each state in every word's uses, as one long per word."""
+    shares = np.zeros((len(uses), 8), np.uint8)
+    shares[:, : uses.shape[1]] = np.round(GRAIN * uses / np.maximum(uses.sum(axis=1, keepdims=True), 1e-300))
+    return shares.view("<i8").ravel()
 
 
-def words_by_block(encoded: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows of ``table`` for the words of each block, with their numbers there (``at``)."""
-    listed = encoded.select("block", "known", F.posexplode("fresh").alias("pos", "word"))
-    return listed.select(F.col("block").alias("of_block"), (F.col("known") + F.col("pos")).alias("at"), "word").join(table, "word", "left")
+def read_uses(words: pa.Table, size: int, states: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts, and uses in each state, by a word's number in its block; words without a row have none."""
+    counts, uses = np.zeros(size, np.int64), np.zeros((size, states))
+    at, n = words["at"].to_numpy(), words["n"].to_numpy()
+    counts[at] = n
+    shares = np.ascontiguousarray(words["states"].to_numpy(), "<i8").view(np.uint8).reshape(-1, 8)[:, :states]
+    uses[at] = n[:, None] * (shares / GRAIN)
+    return counts, uses
 
 
-def read_uses(words: pa.Table, states: int) -> np.ndarray:
-    """Uses by a word's number in its block; words without a row in the table have none."""
-    uses = np.zeros((len(words), states))
-    uses[words["at"].to_numpy()] = np.stack([words[c].fill_null(0).to_numpy() for c in columns_of(states)], axis=1)
-    return uses
+def _share(state: int) -> Column:
+    return F.shiftrightunsigned("states", 8 * state).bitwiseAND(F.lit(255))
 
 
 def counter(shared: Broadcast, states: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A function that adds up expected counts over a block of texts under the shared model."""
 
     def gather(texts: pa.Table, words: pa.Table) -> pa.Table:
-        current, emits = shared.value, shared.value.emits(read_uses(words, states))
-        numbers = [unpack(s.as_py()) for s in texts["symbols"]]
-        counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *numbers]), minlength=len(words))
-        rows, lengths, text = pieces_of(numbers, len(words))
+        fresh = texts["fresh"].combine_chunks().take(pa.array(np.argsort(texts["known"].to_numpy(), kind="stable"))).flatten()
+        current, size = shared.value, len(fresh)
+        emits = current.emits(read_uses(words, size, states)[1])
+        numbers = [unpack(s.as_py()) for s in texts["symbols"].drop_null()]
+        counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *numbers]), minlength=size)
+        rows, lengths, text = pieces_of(numbers, size)
         first = np.diff(text, prepend=-1) != 0
-        uses, moves, start = np.zeros((len(words), states)), np.zeros((states, states)), np.zeros(states)
+        uses, moves, start = np.zeros((size, states)), np.zeros((states, states)), np.zeros(states)
         for at in range(0, len(rows), TOGETHER):
             part = slice(at, at + TOGETHER)
             more = expected_counts(current, emits, rows[part], lengths[part], first[part])
             uses, moves, start = uses + more[0], moves + more[1], start + more[2]
-        at = words["at"].to_numpy()
-        used = np.flatnonzero(counts[at])
-        # Kind 0 are words. The others carry the starts (1) and the moves from each state.
-        kind = np.concatenate([np.zeros(len(used)), 1 + np.arange(states + 1)])
-        word = pa.concat_arrays([words["word"].combine_chunks().take(pa.array(used)), pa.nulls(states + 1, pa.binary())])
-        n = np.concatenate([counts[at[used]], np.zeros(states + 1)])
-        values = np.vstack([np.round(uses[at[used]] * GRAIN) / GRAIN, start, moves]).astype(np.float32)
-        columns = [pa.array(kind.astype(np.int32)), word, pa.array(n.astype(np.int64)), *(pa.array(v) for v in values.T)]
-        return pa.table(columns, ["kind", "word", "n", *columns_of(states)])
+        # Rows without a word carry the starts (at 0) and the moves from each state.
+        model = np.vstack([start, moves])
+        columns = {
+            "block": pa.array(np.full(size + len(model), texts["block"][0].as_py())),
+            "word": pa.concat_arrays([fresh, pa.nulls(len(model), pa.binary())]),
+            "at": pa.array(np.concatenate([np.arange(size), np.arange(len(model))]).astype(np.int32)),
+            "n": pa.array(np.concatenate([counts, np.zeros(len(model), np.int64)])),
+            "states": pa.array(np.concatenate([pack_shares(uses), np.zeros(len(model), np.int64)])),
+            "moves": pa.array([None] * size + model.tolist(), pa.list_(pa.float64())),
+        }
+        return pa.table(columns)
 
     return gather
 
 
+def total_uses(found: DataFrame, states: int) -> DataFrame:
+    """Give every word of every block its uses in all blocks; ``lead`` marks one row of each word."""
+    word = Window.partitionBy("word")
+    sums = {f"s{k}": F.sum(F.col("n") * _share(k)).over(word) for k in range(states)}
+    summed = found.where("word is not null").select(
+        "block", "at", F.sum("n").over(word).alias("n"), (F.min("block").over(word) == F.col("block")).alias("lead"), *(c.alias(k) for k, c in sums.items())
+    )
+    packed = F.lit(0).cast("long")
+    for k in range(states):
+        packed = packed.bitwiseOR(F.shiftleft(F.round(F.col(f"s{k}") / F.col("n")).cast("long"), 8 * k))
+    return summed.where("n > 0").select("block", "at", "n", packed.alias("states"), "lead")
+
+
 def train(encoded: DataFrame, seen: Column, pieces: list[list[bytes]], states: int = STATES, passes: int = PASSES) -> tuple[Model, DataFrame]:
     """Baum-Welch over all rows of ``encoded`` where ``seen`` is true, from a first guess by ``pieces``.
 
-    Also returns the table of words: ``word``, its count ``n``, and its expected
-    uses in each state. Without any row all states are alike.
+    Also returns the words of each block: the number there (``at``), the count
+    ``n`` in all blocks, and the shares of the ``states``, up to eight. Without any
+    row all states are alike.
     """
-    names = columns_of(states)
+    spark = encoded.sparkSession
     model, known, uses = first_model(pieces, states)
-    guess = pa.table([pa.array(known, pa.binary()), *(pa.array(u, pa.float32()) for u in uses.T)], ["word", *names])
-    table = encoded.sparkSession.createDataFrame(guess)
-    texts = encoded.where(seen).select("block", "symbols")
-    kinds = ", ".join(["kind int, word binary, n long", *(f"{c} float" for c in names)])
-    with freeing_shuffles(encoded.sparkSession):
+    guess = pa.table({"word": pa.array(known, pa.binary()), "n": np.round(uses.sum(axis=1)).astype(np.int64), "states": pack_shares(uses)})
+    listed = encoded.select("block", "known", F.posexplode("fresh").alias("pos", "word"))
+    # The guess holds at most the words of FIRST_PIECES pieces, so it fits any executor.
+    words = listed.join(F.broadcast(spark.createDataFrame(guess)), "word").select("block", (F.col("known") + F.col("pos")).alias("at"), "n", "states")
+    texts = encoded.select("block", F.when(seen, F.col("symbols")).alias("symbols"), "fresh", "known")
+    kinds = "block long, word binary, at int, n long, states long, moves array<double>"
+    block_uses, all_uses = Rounds(spark, "word-uses"), Rounds(spark, "word-states")
+    with freeing_shuffles(spark):
         for _ in range(passes):
-            shared = encoded.sparkSession.sparkContext.broadcast(model)
-            words = words_by_block(encoded, table.select("word", *names))
-            sums = texts.groupBy("block").cogroup(words.groupBy("of_block")).applyInArrow(counter(shared, states), kinds)
-            sums = sums.groupBy("kind", "word").agg(F.sum("n").alias("n"), *(F.sum(c).cast("float").alias(c) for c in names))
-            sums = store(sums, "word-states")
-            table = sums.where("kind = 0").drop("kind")
-            found = {r[0]: r for r in sums.groupBy("kind").agg(F.sum("n"), F.count("*"), *(F.sum(c) for c in names)).collect()}
-            own = np.array([found[k][3:] if k in found else [0.0] * states for k in range(states + 2)])
-            tokens, distinct = found[0][1:3] if 0 in found else (0, 0)
-            model = fit_model(own[0], own[2:], own[1], tokens, distinct)
-    return model, table
+            shared = spark.sparkContext.broadcast(model)
+            counted = texts.groupBy("block").cogroup(words.withColumnRenamed("block", "of_block").groupBy("of_block")).applyInArrow(counter(shared, states), kinds)
+            found = block_uses.store(counted)
+            words = all_uses.store(total_uses(found, states))
+            moved = found.where("word is null").select("at", F.posexplode("moves").alias("to", "value"))
+            own = np.zeros((states + 1, states))
+            for row in moved.groupBy("at", "to").agg(F.sum("value")).collect():
+                own[row[0], row[1]] = row[2]
+            block_uses.clear()
+            totals = words.where("lead").agg(F.sum("n"), F.count("*"), *(F.sum(F.col("n") * _share(k)) for k in range(states))).first()
+            tokens, distinct, *sums = (value or 0 for value in totals)
+            model = fit_model(np.array(sums) / GRAIN, own[1:], own[0], tokens, distinct)
+    return model, words.drop("lead")
 
 
 def log_likelihoods(model: Model, emits: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
@@ -316,8 +344,8 @@ def log_likelihoods(model: Model, emits: np.ndarray, texts: list[np.ndarray]) ->
     return out
 
 
-def score(encoded: DataFrame, model: Model, table: DataFrame) -> DataFrame:
-    """Replace what ``encode`` added by the scores of each row of ``encoded``.
+def score(encoded: DataFrame, model: Model, words: DataFrame) -> DataFrame:
+    """Replace what ``encode`` added by the scores of each row of ``encoded``; ``model`` and ``words`` are from ``train``.
 
     Adds ``n_tokens`` and ``n_known`` (words and the end of the text),
     ``base_score`` (log10 probability under smoothed word counts) and
@@ -333,19 +361,17 @@ def score(encoded: DataFrame, model: Model, table: DataFrame) -> DataFrame:
         numbers = [unpack(s.as_py()) for s in texts["symbols"]]
         lengths = np.array([len(t) for t in numbers])
         begins, tokens = np.cumsum(lengths) - lengths, np.concatenate(numbers)
-        counts = np.zeros(len(words), np.int64)
-        counts[words["at"].to_numpy()] = words["n"].fill_null(0).to_numpy()
+        counts, uses = read_uses(words, int(tokens.max()) + 1, states)
         found = {
             "n_tokens": pa.array(lengths, pa.int64()),
             "n_known": pa.array(np.add.reduceat((counts > 0).astype(np.int64)[tokens], begins)),
             "base_score": pa.array(np.add.reduceat(np.log10(current.shares(counts))[tokens], begins)),
-            "score": pa.array(log_likelihoods(current, current.emits(read_uses(words, states)), numbers) / np.log(10)),
+            "score": pa.array(log_likelihoods(current, current.emits(uses), numbers) / np.log(10)),
         }
         return pa.table([*(texts[n] for n in names), *found.values()], [*names, *found])
 
     kinds = [f"`{n}` {encoded.schema[n].dataType.simpleString()}" for n in names]
-    words = words_by_block(encoded, table).drop("word")
     return (
-        encoded.drop("fresh", "known").groupBy("block").cogroup(words.groupBy("of_block"))
+        encoded.drop("fresh", "known").groupBy("block").cogroup(words.withColumnRenamed("block", "of_block").groupBy("of_block"))
         .applyInArrow(scan, ", ".join([*kinds, "n_tokens long, n_known long, base_score double, score double"]))
     )

@@ -26,6 +26,25 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Rounds:
+    """A table that each round of a loop writes anew. The one before is emptied, so that only the last takes space."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.name, self.path = spark, name, None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        path = run_folder(self.spark, self.name)
+        rows.write.parquet(path)
+        self.clear()
+        self.path, self.schema = path, rows.schema
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def clear(self) -> None:
+        if self.path:
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.path)
+            self.path = None
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Remove the shuffle files of each query built inside as soon as it ends.
