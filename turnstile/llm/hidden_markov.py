@@ -34,9 +34,9 @@ FIRST_PIECES, FIRST_PASSES = 2000, 20
 #: Words in a piece. Training starts anew at each piece; scoring joins the pieces exactly.
 PIECE = 256
 #: Pieces computed together; bounds the memory.
-TOGETHER = 2048
+TOGETHER = 1024
 #: Words after which a block of texts ends. A block and the model of its words are held in memory.
-BLOCK = 1 << 22
+BLOCK = 9 << 18
 #: What each word counts for in all states together besides its uses, in words.
 PRIOR = 0.5
 #: Steps to which the share of a state in a word's uses is rounded. A byte holds it, and a long those of up to eight states.
@@ -123,7 +123,10 @@ class Model:
         All unseen words together count as one more word.
         """
         prior = PRIOR * self.anywhere
-        return np.vstack([(uses + prior) / (self.totals + prior * (self.distinct + 1)), np.ones(len(prior))])
+        found = np.ones((len(uses) + 1, len(prior)))
+        np.add(uses, prior, out=found[:-1])
+        found[:-1] /= self.totals + prior * (self.distinct + 1)
+        return found
 
     def shares(self, counts: np.ndarray) -> np.ndarray:
         """Probabilities of words by their plain counts."""
@@ -176,7 +179,9 @@ def expected_counts(model: Model, emits: np.ndarray, rows: np.ndarray, lengths:
         behind[:n] = coming @ model.moves.T
     ahead[0] *= behind
     inside = rows[:, :longest].T
-    uses = np.stack([np.bincount(inside.ravel(), ahead[..., k].ravel(), len(emits))[:-1] for k in range(states)], axis=1)
+    uses = np.empty((len(emits) - 1, states))
+    for k in range(states):
+        uses[:, k] = np.bincount(inside.ravel(), ahead[..., k].ravel(), len(emits))[:-1]
     return uses, moves * model.moves, ahead[0][first].sum(axis=0)
 
 
@@ -220,7 +225,9 @@ def first_model(pieces: list[list[bytes]], states: int) -> tuple[Model, list[byt
 def pack_shares(uses: np.ndarray) -> np.ndarray:
     """The share of each state in every word's uses, as one long per word."""
     shares = np.zeros((len(uses), 8), np.uint8)
-    shares[:, : uses.shape[1]] = np.round(GRAIN * uses / np.maximum(uses.sum(axis=1, keepdims=True), 1e-300))
+    scale = GRAIN / np.maximum(uses.sum(axis=1), 1e-300)
+    for k in range(uses.shape[1]):
+        shares[:, k] = np.round(uses[:, k] * scale)
     return shares.view("<i8").ravel()
 
 
@@ -252,8 +259,9 @@ def counter(shared: Broadcast, states: int) -> Callable[[pa.Table, pa.Table], pa
         uses, moves, start = np.zeros((size, states)), np.zeros((states, states)), np.zeros(states)
         for at in range(0, len(rows), TOGETHER):
             part = slice(at, at + TOGETHER)
-            more = expected_counts(current, emits, rows[part], lengths[part], first[part])
-            uses, moves, start = uses + more[0], moves + more[1], start + more[2]
+            for total, more in zip((uses, moves, start), expected_counts(current, emits, rows[part], lengths[part], first[part]), strict=True):
+                total += more
+        del emits, rows
         # Rows without a word carry the starts (at 0) and the moves from each state.
         model = np.vstack([start, moves])
         columns = {
