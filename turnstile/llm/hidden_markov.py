@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.staging import Rounds, freeing_shuffles, in_share, pick_rows
@@ -37,6 +37,8 @@ PIECE = 256
 TOGETHER = 1024
 #: Words after which a block of texts ends. A block and the model of its words are held in memory.
 BLOCK = 9 << 18
+#: Words of blocks that are added up together.
+PART = 1 << 19
 #: What each word counts for in all states together besides its uses, in words.
 PRIOR = 0.5
 #: Steps to which the share of a state in a word's uses is rounded. A byte holds it, and a long those of up to eight states.
@@ -241,10 +243,6 @@ def read_uses(words: pa.Table, size: int, states: int) -> tuple[np.ndarray, np.n
     return counts, uses
 
 
-def _share(state: int) -> Column:
-    return F.shiftrightunsigned("states", 8 * state).bitwiseAND(F.lit(255))
-
-
 def counter(shared: Broadcast, states: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A function that adds up expected counts over a block of texts under the shared model."""
 
@@ -278,16 +276,33 @@ def counter(shared: Broadcast, states: int) -> Callable[[pa.Table, pa.Table], pa
 
 
 def total_uses(found: DataFrame, states: int) -> DataFrame:
-    """Give every word of every block its uses in all blocks; ``lead`` marks one row of each word."""
-    word = Window.partitionBy("word")
-    sums = {f"s{k}": F.sum(F.col("n") * _share(k)).over(word) for k in range(states)}
-    summed = found.where("word is not null").select(
-        "block", "at", F.sum("n").over(word).alias("n"), (F.min("block").over(word) == F.col("block")).alias("lead"), *(c.alias(k) for k, c in sums.items())
-    )
-    packed = F.lit(0).cast("long")
-    for k in range(states):
-        packed = packed.bitwiseOR(F.shiftleft(F.round(F.col(f"s{k}") / F.col("n")).cast("long"), 8 * k))
-    return summed.where("n > 0").select("block", "at", "n", packed.alias("states"), "lead")
+    """Give every word of every block its uses in all blocks; ``lead`` marks one row of each word.
+
+    Words are dealt into as many parts as keep each at about ``PART`` rows.
+    """
+    rows = found.where("word is not null").select("word", "block", "at", "n", "states")
+    parts = -(-rows.count() // PART) or 1
+
+    def add_up(part: pa.Table) -> pa.Table:
+        word = part["word"].combine_chunks().dictionary_encode().indices.to_numpy()
+        n = np.bincount(word, part["n"].to_numpy())
+        shares = np.ascontiguousarray(part["states"].to_numpy(), "<i8").view(np.uint8).reshape(-1, 8)[:, :states]
+        uses = np.stack([np.bincount(word, part["n"].to_numpy() * shares[:, k]) for k in range(states)], axis=1)
+        lead = np.zeros(len(word), bool)
+        lead[np.unique(word, return_index=True)[1]] = True
+        columns = {"block": part["block"], "at": part["at"], "n": n[word].astype(np.int64), "states": pack_shares(uses)[word], "lead": lead}
+        return pa.table(columns).filter(pa.array(n[word] > 0))
+
+    dealt = rows.groupBy(F.pmod(F.xxhash64("word"), F.lit(parts)).alias("part"))
+    return dealt.applyInArrow(add_up, "block long, at int, n long, states long, lead boolean")
+
+
+def sum_states(words: DataFrame, states: int) -> tuple[int, int, np.ndarray]:
+    """All uses of words, how many words there are, and the uses in each state."""
+    lead = words.where("lead")
+    shares = [F.sum(F.col("n") * F.shiftrightunsigned("states", 8 * k).bitwiseAND(F.lit(255))) for k in range(states)]
+    tokens, distinct, *sums = (value or 0 for value in lead.agg(F.sum("n"), F.count("*"), *shares).first())
+    return tokens, distinct, np.array(sums) / GRAIN
 
 
 def train(encoded: DataFrame, seen: Column, pieces: list[list[bytes]], states: int = STATES, passes: int = PASSES) -> tuple[Model, DataFrame]:
@@ -317,9 +332,8 @@ def train(encoded: DataFrame, seen: Column, pieces: list[list[bytes]], states: i
             for row in moved.groupBy("at", "to").agg(F.sum("value")).collect():
                 own[row[0], row[1]] = row[2]
             block_uses.clear()
-            totals = words.where("lead").agg(F.sum("n"), F.count("*"), *(F.sum(F.col("n") * _share(k)) for k in range(states))).first()
-            tokens, distinct, *sums = (value or 0 for value in totals)
-            model = fit_model(np.array(sums) / GRAIN, own[1:], own[0], tokens, distinct)
+            tokens, distinct, sums = sum_states(words, states)
+            model = fit_model(sums, own[1:], own[0], tokens, distinct)
     return model, words.drop("lead")
 
 
