@@ -181,9 +181,8 @@ def expected_counts(model: Model, emits: np.ndarray, rows: np.ndarray, lengths:
         behind[:n] = coming @ model.moves.T
     ahead[0] *= behind
     inside = rows[:, :longest].T
-    uses = np.empty((len(emits) - 1, states))
-    for k in range(states):
-        uses[:, k] = np.bincount(inside.ravel(), ahead[..., k].ravel(), len(emits))[:-1]
+    # Each state's uses lie together in memory, which makes them fast to write and to add up.
+    uses = np.stack([np.bincount(inside.ravel(), ahead[..., k].ravel(), len(emits))[:-1] for k in range(states)]).T
     return uses, moves * model.moves, ahead[0][first].sum(axis=0)
 
 
@@ -254,7 +253,7 @@ def counter(shared: Broadcast, states: int) -> Callable[[pa.Table, pa.Table], pa
         counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *numbers]), minlength=size)
         rows, lengths, text = pieces_of(numbers, size)
         first = np.diff(text, prepend=-1) != 0
-        uses, moves, start = np.zeros((size, states)), np.zeros((states, states)), np.zeros(states)
+        uses, moves, start = np.zeros((states, size)).T, np.zeros((states, states)), np.zeros(states)
         for at in range(0, len(rows), TOGETHER):
             part = slice(at, at + TOGETHER)
             for total, more in zip((uses, moves, start), expected_counts(current, emits, rows[part], lengths[part], first[part]), strict=True):
