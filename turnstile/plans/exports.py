@@ -22,22 +22,15 @@ def _as_date(value: AsOf) -> date:
 
 # ---------------------------------------------------------------- export
 
-def export_snapshot(report: DataFrame, out: str, files_per_partition: int = 4) -> None:
+def export_snapshot(report: DataFrame, out: str) -> None:
     """Write a snapshot partitioned by ``locationid`` and ``join_month``.
 
-    Rows are hash-distributed on the two partition columns plus a salt of
-    the ticket key, so one busy venue-month is written by up to
-    ``files_per_partition`` tasks instead of one, and no folder gets a file
-    from every task.
+    Rows are brought together by the two partition columns. Spark chooses the
+    number of tasks from the measured sizes: a busy venue-month is split over
+    several, and small ones share one, so no folder gets a file from every task.
     """
-    salt = F.pmod(F.xxhash64("sk_ticket"), F.lit(files_per_partition))
-    rows = report.withColumn("join_month", month_start(F.col("date_join")))
-    (
-        rows.repartition("locationid", "join_month", salt)
-        .write.mode("errorifexists")
-        .partitionBy("locationid", "join_month")
-        .parquet(out)
-    )
+    rows = report.withColumn("join_month", month_start(F.col("date_join"))).hint("rebalance", "locationid", "join_month")
+    rows.write.mode("errorifexists").partitionBy("locationid", "join_month").parquet(out)
 
 
 def snapshot_partitioned_export(spark: SparkSession, base: str, as_of: AsOf = rules.DEFAULT_AS_OF) -> DataFrame:

@@ -13,11 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from turnstile.functions import rules
 from turnstile.operators import facts, history, state
+from turnstile.sources.buckets import BUCKET, rows_of
 from turnstile.sources.schemas import schema_of
-from turnstile.streaming.tables import EPOCH, latest_per_key, read_epochs, write_epoch
+from turnstile.streaming.tables import (
+    EPOCH,
+    latest_per_key,
+    read_epoch_buckets,
+    read_epochs,
+    write_epoch,
+    write_epoch_buckets,
+)
 
 ATTENDANCE_KEYS = (
     "sk_ticket", "sk_location", "sk_purchasingcustomer", "sk_jumpercustomer", "sk_household",
@@ -139,14 +148,14 @@ def ticket_state_upserts(
 
     Each batch appends its events to a raw table, then recomputes the state
     of every ticket it touched from all of that ticket's events so far, so a
-    late payment that undoes an earlier cut is honoured.
+    late payment that undoes an earlier cut is honoured. The raw table lies in
+    buckets by ticket, and a batch reads only those of its own tickets.
     """
-    raw_schema = schema_of("pass_events")
-
     def upsert(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, raw, epoch)
-        touched = batch.select("sk_ticket").distinct()
-        seen = read_epochs(spark, raw, raw_schema, upto=epoch).drop(EPOCH).join(touched, "sk_ticket", "left_semi")
+        write_epoch_buckets(batch, raw, epoch, "sk_ticket")
+        known = read_epoch_buckets(spark, raw, schema_of("pass_events")).where(F.col(EPOCH) <= epoch)
+        touched = known.where(F.col(EPOCH) == epoch).select("sk_ticket").distinct()
+        seen = rows_of(known, touched, "sk_ticket").drop(EPOCH)
         fresh = state.ticket_state(seen, event_types).select(*STREAM_STATE_COLUMNS)
         write_epoch(fresh, sink, epoch)
 
@@ -184,45 +193,26 @@ ALERT_SCHEMA = (
 )
 
 
-def _first_alert(key, batches, group_state):
-    """Emit an alert the first time its key is seen; remember it for good."""
-    import pandas as pd
-
-    earliest = None
-    for pdf in batches:
-        if len(pdf):
-            low = pdf["loaded_at"].min()
-            earliest = low if earliest is None or low < earliest else earliest
-    if group_state.exists or earliest is None:
-        return
-    group_state.update((True,))
-    sk_ticket, eventtype, sk_date, sk_time = key
-    yield pd.DataFrame({
-        "sk_ticket": [sk_ticket], "eventtype": [eventtype], "sk_date": [sk_date],
-        "sk_time": [sk_time], "first_loaded_at": [earliest],
-    })
-
-
 def churn_alerts(spark: SparkSession, landing: str, event_types: DataFrame, sink: str, checkpoint: str) -> None:
     """Append one alert per churn-signalling event, exactly once.
 
-    The stream joins the static type table and keeps per alert key a flag in
-    the state store (``applyInPandasWithState``, Arrow batches per key): the
-    first batch holding a key emits it with that batch's earliest load time,
-    later copies emit nothing. The file sink commits each batch once, so a
-    restart neither repeats nor loses alerts.
+    Each batch keeps the earliest load of every alert key and drops the keys
+    that an earlier batch has raised, which it looks up in the buckets of its
+    own tickets. A batch that runs again replaces its own alerts.
     """
+    def raise_new(batch: DataFrame, epoch: int) -> None:
+        decoded = history.decode_events(batch, event_types, "loaded_at").where(F.col("eventtype").isin(*ALERT_TYPES))
+        firsts = decoded.groupBy(*ALERT_KEYS).agg(F.min("loaded_at").alias("first_loaded_at"))
+        if epoch:
+            earlier = read_epoch_buckets(spark, sink, StructType.fromDDL(ALERT_SCHEMA)).where(F.col(EPOCH) < epoch)
+            raised = rows_of(earlier, firsts, "sk_ticket").alias("raised")
+            same = [F.col(f"new.{key}").eqNullSafe(F.col(f"raised.{key}")) for key in ALERT_KEYS]
+            firsts = firsts.alias("new").join(raised, same, "left_anti")
+        write_epoch_buckets(firsts, sink, epoch, "sk_ticket")
+
     stream = read_landing(spark, landing, "pass_events")
-    decoded = history.decode_events(stream, event_types, "loaded_at")
-    alerts = decoded.where(F.col("eventtype").isin(*ALERT_TYPES)).select(*ALERT_KEYS, "loaded_at")
-    firsts = alerts.groupBy(*ALERT_KEYS).applyInPandasWithState(
-        _first_alert, ALERT_SCHEMA, "seen BOOLEAN", "append", "NoTimeout"
-    )
-    run_caught_up(
-        firsts.writeStream.format("parquet").option("path", sink)
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    )
+    run_caught_up(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(raise_new))
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(sink)
+    return read_epoch_buckets(spark, sink, StructType.fromDDL(ALERT_SCHEMA)).drop(EPOCH, BUCKET)

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from turnstile.sources.buckets import BUCKET, write_buckets
 
 EPOCH = "epoch"
 
@@ -23,6 +25,17 @@ def write_epoch(batch: DataFrame, path: str, epoch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{EPOCH}={epoch_id}")
 
 
+def write_epoch_buckets(batch: DataFrame, path: str, epoch_id: int, key: str) -> None:
+    """Like ``write_epoch``, with the rows of each epoch in folders by bucket of ``key``."""
+    write_buckets(batch, f"{path.rstrip('/')}/{EPOCH}={epoch_id}", key, mode="overwrite")
+
+
+def read_epoch_buckets(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of a bucketed epoch table, with their epoch and bucket."""
+    folders = [StructField(EPOCH, LongType()), StructField(BUCKET, IntegerType())]
+    return spark.read.schema(StructType([*schema, *folders])).parquet(path)
+
+
 def read_epochs(spark: SparkSession, path: str, schema=None, upto: int | None = None) -> DataFrame:
     """All epoch rows, optionally only epochs up to ``upto``."""
     reader = spark.read if schema is None else spark.read.schema(StructType([*schema, StructField(EPOCH, LongType())]))
