@@ -44,8 +44,9 @@ CLOSED_FEED_STATUSES = (FEED_TERMINATED, FEED_UPGRADED)
 # A membership whose last payment (or join) is this many days old has lapsed.
 LAPSE_DAYS = 33
 
-# Lower-cased payment frequency of a monthly ticket (not trimmed).
+# Lower-cased payment frequencies of monthly and annual tickets (not trimmed).
 MONTHLY = "monthly"
+ANNUAL = "annual"
 
 # Product scope of the membership report, compared in lower case.
 ANNUAL_SUBGROUP = "annual"
