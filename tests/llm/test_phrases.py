@@ -62,6 +62,23 @@ def test_phrases_match_plain_counts(spark, tmp_path, monkeypatch):
     assert found == expected(rows)
 
 
+def test_phrases_of_a_common_pair_are_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrases, "RANGE", 900)
+    monkeypatch.setattr(phrases, "SHARE", 100)
+    rng = random.Random(4)
+    # Made-up texts in which one pair of words begins most phrases.
+    rows = [(i, "en", f"of the w{rng.randrange(40)} w{rng.randrange(40)}", 1, "x") for i in range(3000)] + made_up_rows()
+    table = spark.createDataFrame(rows, KIND).repartition(4)
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {tuple(r) for r in common_phrases(spark, str(tmp_path)).collect()} == expected(rows)
+
+    common = phrases.common_pairs(table, 10**4)
+    everything = np.full(1 << 17, 255, np.uint8)
+    found = phrases.block_transducers(table.where("text like 'of the%'"), everything, {"en": 4}, common)
+    by_group = [r["n"] for r in found.groupBy("part", "slice").agg(F.sum(F.expr("sizes[3]")).alias("n")).collect()]
+    assert max(by_group) < sum(by_group) / 5
+
+
 def test_union_adds_weights_and_keeps_what_is_frequent():
     words = [b"a", b"b", b"c"]
     one = phrases.build_transducer(np.array([0, 1, 2, -1, 0, 1]), words)

@@ -12,6 +12,11 @@ union of all cuts of a range adds up the weights, and rare phrases go. To score
 phrase, the transducers are composed with the parts that it can be cut into,
 which gives the counts of all parts.
 
+Two words may begin so many phrases that one range would hold far more than the
+others. Such pairs are found in a sample of the texts, and their phrases are dealt
+by the third word as well. The slices are added up apart and joined once their
+rare phrases are gone. What the sample misses costs only memory.
+
 Words that are rare by themselves can't be in a frequent phrase. They end the
 phrases around them early on, through a filter of bounded size that lets every
 frequent word pass; the few rare ones that slip through cost only time.
@@ -19,6 +24,7 @@ frequent word pass; the few rare ones that slip through cost only time.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,7 +48,9 @@ REPORTED = 2000
 #: Stands for an unknown language.
 NO_LANGUAGE = "und"
 #: Words in a block of texts, and in a range of phrases; both bound the memory of a task.
-BLOCK, RANGE = 1 << 21, 1 << 20
+BLOCK, RANGE = 1 << 20, 1 << 20
+#: Words in the sample that common pairs are looked for in, and the phrases in a slice of one.
+SAMPLE, SHARE = 1 << 22, 1 << 18
 #: Bits of the filter for frequent words: about 16 for each of them, up to this many.
 MOST_BITS = 1 << 28
 SLICE = 1 << 20
@@ -114,10 +122,49 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
+def mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for two words, by their hashes."""
+    return (first ^ (second >> np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+
+
 def range_of(first: np.ndarray, second: np.ndarray, ranges: int) -> np.ndarray:
     """The range that phrases belong to, by the hashes of their first two words."""
-    mixed = (first ^ (second >> np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    return ((mix(first, second) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+
+def common_pairs(documents: DataFrame, total: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Pairs of words that begin more than ``SHARE`` phrases, by language: sorted numbers (see ``mix``) and slices.
+
+    Estimated from about ``SAMPLE`` of the ``total`` words.
+    """
+    share = min(1.0, SAMPLE / max(1, total))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[str, Counter] = {}
+            for language, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                words = pieces_of(text.as_py())
+                found.setdefault(language, Counter()).update(p for p in zip(words, words[1:], strict=False) if BREAK not in p)
+            for language, counts in found.items():
+                columns = [pa.array([language] * len(counts)), *(pa.array([p[i] for p in counts], pa.binary()) for i in (0, 1)), pa.array(counts.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "first", "second", "n"])
+
+    sample = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)), "text").sample(share, seed=1)
+    counted = sample.mapInArrow(scan, "lang string, first binary, second binary, n long").groupBy("lang", "first", "second").agg(F.sum("n").alias("n"))
+    found: dict[str, list] = {}
+    for language, first, second, n in counted.where(F.col("n") > SHARE * share).collect():
+        pair = mix(*(word_hashes(language, [bytes(w)]) for w in (first, second)))
+        found.setdefault(language, []).append((int(pair[0]), -(-int(n / share) // SHARE)))
+    return {k: (np.array([p for p, _ in sorted(v)], np.uint64), np.array([n for _, n in sorted(v)], np.uint64)) for k, v in found.items()}
+
+
+def slice_of(pairs: np.ndarray, third: np.ndarray, common: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
+    """The slice of phrases by their first two words (see ``mix``) and the hash of the third: 0 unless the pair is common."""
+    if common is None:
+        return np.zeros(len(pairs), np.int64)
+    known, slices = common
+    at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+    return np.where(known[at] == pairs, 1 + (third >> np.uint64(8)) % slices[at], np.uint64(0)).astype(np.int64)
 
 
 @dataclass
@@ -168,11 +215,21 @@ class Transducer:
         return Transducer([self.words[i] for i in used.tolist()], levels)
 
 
-def build_transducer(symbols: np.ndarray, words: list[bytes]) -> Transducer:
-    """Count all phrases of two or more words. ``symbols`` numbers the words in order; -1 lies between phrases."""
+def phrase_starts(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``symbols`` with an end after them, and the places where a phrase of two or more words begins."""
     padded = np.concatenate([symbols, np.full(LONGEST, -1)])
-    starts = np.flatnonzero((padded[:-1] >= 0) & (padded[1:] >= 0))
-    parents, levels = padded[starts], []
+    return padded, np.flatnonzero((padded[:-1] >= 0) & (padded[1:] >= 0))
+
+
+def build_transducer(symbols: np.ndarray, words: list[bytes], groups: np.ndarray | int = 0) -> Transducer:
+    """Count all phrases of two or more words. ``symbols`` numbers the words in order; -1 lies between phrases.
+
+    With ``groups``, a number for each place where a phrase begins, the phrases of
+    each group are counted apart and lie together. A parent in the first level is
+    then the group times the number of words, plus the first word.
+    """
+    padded, starts = phrase_starts(symbols)
+    parents, levels = groups * len(words) + padded[starts], []
     for depth in range(1, LONGEST):
         going = padded[starts + depth] >= 0
         starts, parents = starts[going], parents[going]
@@ -181,8 +238,11 @@ def build_transducer(symbols: np.ndarray, words: list[bytes]) -> Transducer:
     return Transducer(words, levels)
 
 
-def unite(parts: list[Transducer], least: int) -> Transducer:
-    """The union of transducers with their weights summed, without states below ``least``."""
+def unite(parts: list[Transducer], least: int, least_pair: int | None = None) -> Transducer:
+    """The union of transducers with their weights summed, without states below ``least``.
+
+    ``least_pair`` is the limit for phrases of two words, if it is another.
+    """
     words = sorted(set().union(*(part.words for part in parts)))
     number = {word: i for i, word in enumerate(words)}
     names = [np.fromiter(map(number.__getitem__, part.words), np.int64, len(part.words)) for part in parts]
@@ -193,25 +253,26 @@ def unite(parts: list[Transducer], least: int) -> Transducer:
         states, merged = np.unique(np.concatenate(keys), return_inverse=True)
         weights = np.zeros(len(states), np.int64)
         np.add.at(weights, merged, np.concatenate([part.levels[depth][2] for part in parts]))
-        kept = (weights >= least) & (states >= 0)
+        kept = (weights >= (least if depth or least_pair is None else least_pair)) & (states >= 0)
         moved = np.where(kept, np.cumsum(kept) - 1, -1)[merged]
         above = np.split(moved, np.cumsum([len(k) for k in keys])[:-1])
         levels.append((states[kept] // len(words), states[kept] % len(words), weights[kept]))
     return Transducer(words, levels).cut(0, len(levels[0][0]))
 
 
-_PACKED = "lang string, part long, sizes array<long>, packed binary"
+_PACKED = "lang string, part long, slice long, sizes array<long>, packed binary"
 
 
-def _packed_rows(rows: list[tuple[str, int, Transducer]]) -> pa.RecordBatch:
-    packed = [t.pack() for _, _, t in rows]
+def _packed_row(language: str, part: int, number: int, counts: Transducer) -> pa.RecordBatch:
+    sizes, packed = counts.pack()
     columns = [
-        pa.array([r[0] for r in rows], pa.string()),
-        pa.array([r[1] for r in rows], pa.int64()),
-        pa.array([p[0] for p in packed], pa.list_(pa.int64())),
-        pa.array([p[1] for p in packed], pa.binary()),
+        pa.array([language], pa.string()),
+        pa.array([part], pa.int64()),
+        pa.array([number], pa.int64()),
+        pa.array([sizes], pa.list_(pa.int64())),
+        pa.array([packed], pa.binary()),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "part", "sizes", "packed"])
+    return pa.RecordBatch.from_arrays(columns, ["lang", "part", "slice", "sizes", "packed"])
 
 
 def _unpacked(table: pa.Table) -> Iterator[Transducer]:
@@ -219,50 +280,48 @@ def _unpacked(table: pa.Table) -> Iterator[Transducer]:
         yield Transducer.unpack(sizes, packed.as_py())
 
 
-def block_transducers(documents: DataFrame, bits: np.ndarray, ranges: dict[str, int]) -> DataFrame:
-    """A transducer for each block of texts, language and range of phrases."""
-    shared = documents.sparkSession.sparkContext.broadcast(bits)
+def block_transducers(documents: DataFrame, bits: np.ndarray, ranges: dict[str, int], common: dict[str, tuple]) -> DataFrame:
+    """A transducer for each block of texts, language, range of phrases and slice."""
+    shared = documents.sparkSession.sparkContext.broadcast((bits, common))
 
-    def cuts(language: str, numbers: dict[bytes, int], symbols: list[int]) -> list[tuple[str, int, Transducer]]:
+    def cuts(language: str, numbers: dict[bytes, int], symbols: array) -> Iterator[pa.RecordBatch]:
         words = list(numbers)
+        numbers.clear()
         hashes = word_hashes(language, words)
-        good = np.flatnonzero(passes(shared.value, hashes) & (np.array(words, object) != BREAK))
-        good = np.array(sorted(good.tolist(), key=words.__getitem__), np.int64)
+        good = np.flatnonzero(passes(shared.value[0], hashes)).tolist()
+        good = np.array(sorted((i for i in good if words[i] != BREAK), key=words.__getitem__), np.int64)
         order = np.full(len(words), -1)
         order[good] = np.arange(len(good))
-        whole = build_transducer(order[np.array(symbols)], [words[i] for i in good.tolist()])
-        first, second, weight = whole.levels[0]
-        if not len(first):
-            return []
-        part = range_of(hashes[good][first], hashes[good][second], ranges.get(language, 1))
-        # Put the states of each range together, here and in what hangs below them.
-        by_part = np.argsort(part, kind="stable")
-        moved = np.empty_like(by_part)
-        moved[by_part] = np.arange(len(by_part))
-        levels = [(first[by_part], second[by_part], weight[by_part])]
-        for parent, label, weight in whole.levels[1:]:
-            again = np.argsort(moved[parent], kind="stable")
-            levels.append((moved[parent][again], label[again], weight[again]))
-            moved = np.empty_like(again)
-            moved[again] = np.arange(len(again))
-        sorted_whole = Transducer(whole.words, levels)
-        found, begins = np.unique(part[by_part], return_index=True)
-        ends = [*begins[1:].tolist(), len(part)]
-        return [(language, p, sorted_whole.cut(a, b)) for p, a, b in zip(found.tolist(), begins.tolist(), ends, strict=True)]
+        hashes, words = hashes[good], [words[i] for i in good.tolist()]
+        placed = order[np.frombuffer(symbols, np.int32)]
+        padded, starts = phrase_starts(placed)
+        if not len(starts):
+            return
+        first, second, third = (hashes[padded[starts + i]] for i in range(3))
+        sliced = slice_of(mix(first, second), np.where(padded[starts + 2] < 0, np.uint64(0), third), shared.value[1].get(language))
+        most = int(sliced.max()) + 1
+        found, groups = np.unique(range_of(first, second, ranges.get(language, 1)) * most + sliced, return_inverse=True)
+        del padded, starts, first, second, third, sliced
+        whole = build_transducer(placed, words, groups)
+        del placed, groups
+        parent, label, weight = whole.levels[0]
+        begins = np.searchsorted(parent, np.arange(len(found) + 1) * len(words)).tolist()
+        whole.levels[0] = (parent % len(words), label, weight)
+        for group, begin, end in zip(found.tolist(), begins, begins[1:], strict=False):
+            yield _packed_row(language, *divmod(group, most), whole.cut(begin, end))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts: dict[str, tuple[dict[bytes, int], list[int]]] = {}
+        texts: dict[str, tuple[dict[bytes, int], array]] = {}
         held = 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             while texts:
                 language, (numbers, symbols) = texts.popitem()
-                for row in cuts(language, numbers, symbols):
-                    yield _packed_rows([row])
+                yield from cuts(language, numbers, symbols)
 
         for batch in batches:
             for language, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                numbers, symbols = texts.setdefault(language, ({}, []))
+                numbers, symbols = texts.setdefault(language, ({}, array("i")))
                 words = pieces_of(text.as_py())
                 symbols.extend([numbers.setdefault(w, len(numbers)) for w in words])
                 symbols.append(numbers.setdefault(BREAK, len(numbers)))
@@ -275,14 +334,22 @@ def block_transducers(documents: DataFrame, bits: np.ndarray, ranges: dict[str,
     return documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)), "text").mapInArrow(scan, _PACKED)
 
 
-def phrase_counts(documents: DataFrame, bits: np.ndarray, ranges: dict[str, int], least: int = FREQUENT) -> DataFrame:
+def phrase_counts(
+    documents: DataFrame, bits: np.ndarray, ranges: dict[str, int], common: dict[str, tuple], least: int = FREQUENT
+) -> DataFrame:
     """One transducer per language and range with all phrases that occur ``least`` times or more."""
 
     def merge(key: tuple, blocks: pa.Table) -> pa.Table:
-        united = unite(list(_unpacked(blocks)), least)
-        return pa.Table.from_batches([_packed_rows([(key[0].as_py(), key[1].as_py(), united)])])
+        language, part, number = (k.as_py() for k in key)
+        # A slice has only some of a common pair's phrases, but all that begin with the same three words.
+        united = unite(list(_unpacked(blocks)), least, 1 if number else least)
+        return pa.Table.from_batches([_packed_row(language, part, number, united)])
+
+    def join(key: tuple, slices: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_packed_row(key[0].as_py(), key[1].as_py(), 0, unite(list(_unpacked(slices)), least))])
 
-    return block_transducers(documents, bits, ranges).groupBy("lang", "part").applyInArrow(merge, _PACKED)
+    counts = block_transducers(documents, bits, ranges, common).groupBy("lang", "part", "slice").applyInArrow(merge, _PACKED)
+    return counts.groupBy("lang", "part").applyInArrow(join, _PACKED) if common else counts
 
 
 def _phrases(counts: Transducer) -> Iterator[tuple[tuple[bytes, ...], list[int]]]:
@@ -367,7 +434,8 @@ def mine_phrases(documents: DataFrame, reported: int = REPORTED) -> DataFrame:
     frequent = words.where(F.col("n") >= FREQUENT)
     large = frequent.groupBy("lang").agg(F.sum("n").alias("n")).where(F.col("n") > RANGE).collect()
     ranges = {r["lang"]: -(-r["n"] // RANGE) for r in large}
-    counts = store(phrase_counts(documents, frequent_filter(frequent), ranges), "phrase-counts")
+    common = common_pairs(documents, sum(r["n"] for r in large)) if large else {}
+    counts = store(phrase_counts(documents, frequent_filter(frequent), ranges, common), "phrase-counts")
 
     cuts = store(list_cuts(counts, ranges), "phrase-cuts")
     single = frequent.select("lang", F.col("word").cast("string").alias("phrase"), "n")
