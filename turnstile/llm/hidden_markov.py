@@ -156,8 +156,13 @@ def pieces_of(texts: list[np.ndarray], padding: int) -> tuple[np.ndarray, np.nda
     return rows, lengths, np.array([i for i, _ in cut])
 
 
-def expected_counts(model: Model, emits: np.ndarray, rows: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> tuple:
-    """Forward and backward over pieces: expected symbol uses, moves and starts by state."""
+def expected_counts(
+    model: Model, emits: np.ndarray, rows: np.ndarray, lengths: np.ndarray, first: np.ndarray, uses: np.ndarray | None = None
+) -> tuple:
+    """Forward and backward over pieces: expected symbol uses, moves and starts by state.
+
+    The uses are added to ``uses`` if it is given, without a second array of its size.
+    """
     order = np.argsort(-lengths, kind="stable")
     rows, lengths, first = rows[order], lengths[order], first[order]
     longest, states = int(lengths[0]), len(model.start)
@@ -182,7 +187,9 @@ def expected_counts(model: Model, emits: np.ndarray, rows: np.ndarray, lengths:
     ahead[0] *= behind
     inside = rows[:, :longest].T
     # Each state's uses lie together in memory, which makes them fast to write and to add up.
-    uses = np.stack([np.bincount(inside.ravel(), ahead[..., k].ravel(), len(emits))[:-1] for k in range(states)]).T
+    uses = np.zeros((states, len(emits) - 1)).T if uses is None else uses
+    for k in range(states):
+        uses[:, k] += np.bincount(inside.ravel(), ahead[..., k].ravel(), len(emits))[:-1]
     return uses, moves * model.moves, ahead[0][first].sum(axis=0)
 
 
@@ -238,7 +245,8 @@ def read_uses(words: pa.Table, size: int, states: int) -> tuple[np.ndarray, np.n
     at, n = words["at"].to_numpy(), words["n"].to_numpy()
     counts[at] = n
     shares = np.ascontiguousarray(words["states"].to_numpy(), "<i8").view(np.uint8).reshape(-1, 8)[:, :states]
-    uses[at] = n[:, None] * (shares / GRAIN)
+    for k in range(states):
+        uses[at, k] = n * (shares[:, k] / GRAIN)
     return counts, uses
 
 
@@ -250,14 +258,18 @@ def counter(shared: Broadcast, states: int) -> Callable[[pa.Table, pa.Table], pa
         current, size = shared.value, len(fresh)
         emits = current.emits(read_uses(words, size, states)[1])
         numbers = [unpack(s.as_py()) for s in texts["symbols"].drop_null()]
-        counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *numbers]), minlength=size)
+        counts = np.zeros(size, np.int64)
+        for at in range(0, len(numbers), TOGETHER):
+            counts += np.bincount(np.concatenate(numbers[at : at + TOGETHER]), minlength=size)
         rows, lengths, text = pieces_of(numbers, size)
+        del numbers
         first = np.diff(text, prepend=-1) != 0
         uses, moves, start = np.zeros((states, size)).T, np.zeros((states, states)), np.zeros(states)
         for at in range(0, len(rows), TOGETHER):
             part = slice(at, at + TOGETHER)
-            for total, more in zip((uses, moves, start), expected_counts(current, emits, rows[part], lengths[part], first[part]), strict=True):
-                total += more
+            _, more_moves, more_start = expected_counts(current, emits, rows[part], lengths[part], first[part], uses)
+            moves += more_moves
+            start += more_start
         del emits, rows
         # Rows without a word carry the starts (at 0) and the moves from each state.
         model = np.vstack([start, moves])
