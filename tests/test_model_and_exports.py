@@ -48,6 +48,24 @@ def test_history_rebuilds_every_day(spark, sf001):
     assert hist.join(joined, "sk_ticket").where("valid_from < date_join").count() == 0
 
 
+def test_history_computes_only_changed_tickets_after_the_first_day(spark, sf001, monkeypatch):
+    src = load_timed_sources(spark, sf001)
+    days = exports.history_dates(date(2024, 12, 3), 3)
+    full, read = snapshot.member_snapshot, []
+
+    def counted(known, *args, **options):
+        read.append(known.pass_events.count())
+        return full(known, *args, **options)
+
+    monkeypatch.setattr(snapshot, "member_snapshot", counted)
+    hist = exports.build_snapshot_history(spark, src, days, run_folder(spark, "history_test"))
+    assert max(read[1:]) < read[0] / 2
+    keys = [*exports.HISTORY_KEY, *exports.TRACKED]
+    for day in days:
+        open_then = hist.where((F.col("valid_from") <= F.lit(day)) & F.coalesce(F.col("valid_to") >= F.lit(day), F.lit(True)))
+        assert rows(open_then.select(*keys).collect()) == rows(full(known_on(src, day), day, ordered=False).select(*keys).collect())
+
+
 def test_history_runs_every_day():
     assert exports.history_dates(date(2024, 3, 1), 3) == [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
 

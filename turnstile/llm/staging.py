@@ -8,24 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.session import run_folder
+from turnstile.session import run_folder, store
+
+__all__ = ["Rounds", "freeing_shuffles", "in_share", "pick_rows", "read_table", "store"]
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` once under the shared working folder and read them back.
-
-    What follows starts from the files, so the work before them is neither
-    repeated for each use nor lost with an executor.
-    """
-    path = run_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 class Rounds:
     """A table that each round of a loop writes anew. The one before is emptied, so that only the last takes space."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from turnstile.functions import rules
 from turnstile.functions.columns import anchor_date, as_of_lit, lapse_date, month_start
 from turnstile.operators import snapshot
-from turnstile.session import run_folder
-from turnstile.sources.tables import Sources, known_on, load_sources, load_timed_sources
+from turnstile.session import run_folder, store
+from turnstile.sources.tables import Sources, known_on, load_sources, load_timed_sources, newly_known
 
 AsOf = date | str
 
@@ -49,6 +50,8 @@ TRACKED = (
     "status_last", "status_roller", "cancel_reason", "date_cancel", "date_termination",
     "status_proj", "status_active",
 )
+#: What one day's report hands to the next: the history's columns, and those that a lapse date follows from.
+DAILY = (*HISTORY_KEY, *TRACKED, "recurr_last_pay_date", "date_join")
 
 
 def start_history(report: DataFrame, day: AsOf) -> DataFrame:
@@ -101,13 +104,24 @@ def history_dates(last: AsOf, runs: int = 7) -> list[date]:
 def build_snapshot_history(spark: SparkSession, src: Sources, days: list[date], folder: str) -> DataFrame:
     """Run the snapshot for each day and merge it into a stored history.
 
-    Each day's snapshot sees only the rows dated and loaded by that day.
+    Each day's snapshot sees only the rows dated and loaded by that day. After
+    the first day it is computed for the tickets that can have changed, and the
+    other rows are those of the day before.
     Each merged version is written to its own folder and read back, which
     cuts lineage between runs exactly as a daily job would.
     """
-    history = None
+    history = report = None
     for i, day in enumerate(days):
-        report = snapshot.member_snapshot(known_on(src, day), day, ordered=False)
+        known = known_on(src, day)
+        if report is None or day < days[i - 1]:
+            report = snapshot.member_snapshot(known, day, ordered=False).select(*DAILY)
+        else:
+            new = newly_known(src, days[i - 1], day)
+            changed = tickets_of(new, known).unionByName(new.tickets.select("sk_ticket"))
+            changed = store(changed.unionByName(lapsing(report, days[i - 1], day)).distinct(), "changed_tickets")
+            fresh = snapshot.member_snapshot(restrict_sources(known, changed), day, ordered=False).select(*DAILY)
+            report = report.join(changed, "sk_ticket", "left_anti").select(*DAILY).unionByName(fresh)
+        report = store(report, "daily_report")
         merged = start_history(report, day) if history is None else merge_snapshot_history(history, report, day)
         path = f"{folder}/version={i:04d}"
         merged.write.mode("errorifexists").parquet(path)
@@ -123,6 +137,24 @@ def snapshot_history_merge(spark: SparkSession, base: str, as_of: AsOf = rules.D
 
 # --------------------------------------------------------------- refresh
 
+def tickets_of(new: Sources, src: Sources) -> DataFrame:
+    """Tickets, with repeats, whose report row can depend on the ``new`` events, visits, feed rows or revenue."""
+    feed_ids = new.status_feed.select("ticketid").distinct()
+    items = new.revenue.select("bookingitemid").distinct()
+    return (
+        new.pass_events.select("sk_ticket")
+        .unionByName(new.attendance.select("sk_ticket"))
+        .unionByName(src.tickets.join(feed_ids, "ticketid", "left_semi").select("sk_ticket"))
+        .unionByName(src.pass_events.join(items, "bookingitemid", "left_semi").select("sk_ticket"))
+    )
+
+
+def lapsing(stored: DataFrame, as_of_before: AsOf, as_of: AsOf) -> DataFrame:
+    """Stored tickets whose lapse day falls between two report dates."""
+    lapse = lapse_date(anchor_date())
+    return stored.where((lapse > as_of_lit(as_of_before)) & (lapse <= as_of_lit(as_of))).select("sk_ticket")
+
+
 def affected_tickets(src: Sources, stored: DataFrame, since: datetime, as_of_before: AsOf, as_of: AsOf) -> DataFrame:
     """Tickets whose report row can differ between the stored and a new run.
 
@@ -131,19 +163,8 @@ def affected_tickets(src: Sources, stored: DataFrame, since: datetime, as_of_bef
     item with new revenue are included, and so are stored tickets whose lapse
     day falls between the two report dates, since lapse needs no event.
     """
-    after = F.lit(since)
-    by_events = src.pass_events.where(F.col("loaded_at") > after).select("sk_ticket")
-    by_visits = src.attendance.where(F.col("loaded_at") > after).select("sk_ticket")
-    feed_ids = src.status_feed.where(F.col("loaded_at") > after).select("ticketid").distinct()
-    by_feed = src.tickets.join(feed_ids, "ticketid", "left_semi").select("sk_ticket")
-    new_items = src.revenue.where(F.col("loaded_at") > after).select("bookingitemid").distinct()
-    by_revenue = src.pass_events.join(new_items, "bookingitemid", "left_semi").select("sk_ticket")
-    lapse = lapse_date(anchor_date())
-    by_clock = stored.where((lapse > as_of_lit(as_of_before)) & (lapse <= as_of_lit(as_of))).select("sk_ticket")
-    return (
-        by_events.unionByName(by_visits).unionByName(by_feed).unionByName(by_revenue).unionByName(by_clock)
-        .distinct()
-    )
+    loaded = {t: getattr(src, t).where(F.col("loaded_at") > F.lit(since)) for t in ("pass_events", "attendance", "status_feed", "revenue")}
+    return tickets_of(replace(src, **loaded), src).unionByName(lapsing(stored, as_of_before, as_of)).distinct()
 
 
 def restrict_sources(src: Sources, tickets: DataFrame) -> Sources:
