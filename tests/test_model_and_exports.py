@@ -66,6 +66,20 @@ def test_history_computes_only_changed_tickets_after_the_first_day(spark, sf001,
         assert rows(open_then.select(*keys).collect()) == rows(full(known_on(src, day), day, ordered=False).select(*keys).collect())
 
 
+def test_churn_examples_are_computed_once(spark):
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    columns = [F.rand(i).alias(name) for i, name in enumerate(churn_model.FEATURES)]
+    examples = spark.range(400).select(F.col("id").alias("sk_ticket"), *columns, (F.col("id") % 2).cast("double").alias("label"))
+    churn_model.fit_churn_model(examples.mapInArrow(count, examples.schema))
+    assert passed.value == 400
+
+
 def test_history_runs_every_day():
     assert exports.history_dates(date(2024, 3, 1), 3) == [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from turnstile.functions import rules
 from turnstile.functions.columns import anchor_date, as_of_lit
 from turnstile.operators import churn, history, state
+from turnstile.session import store
 from turnstile.sources.tables import Sources, known_on, load_sources
 
 HORIZON_DAYS = 60
@@ -100,7 +101,11 @@ class ChurnModel:
 
 
 def fit_churn_model(train: DataFrame) -> ChurnModel:
-    """Fit scaler plus logistic regression and measure AUC on held-out tickets."""
+    """Fit scaler plus logistic regression and measure AUC on held-out tickets.
+
+    Every step passes over the examples again, so they are stored first.
+    """
+    train = store(train, "churn_examples")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
