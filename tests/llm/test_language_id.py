@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from turnstile.llm.language_id import identify, train
+import pyarrow as pa
+
+from turnstile.llm.language_id import _sample_vectors, features, identify, train, unpack
 
 WORDS = {
     "en": "the and of with that this where thing going house".split(),
@@ -39,3 +41,14 @@ def test_no_labels_and_one_language(spark):
     assert {r["lang_pred"] for r in identify(rows, train(rows.where("false"))).collect()} == {"und"}
     assert {r["lang_pred"] for r in identify(rows, train(rows)).collect()} == {"en"}
     assert identify(rows.where("false"), train(rows)).count() == 0
+
+
+def test_training_vectors_take_the_space_of_their_filled_buckets(spark):
+    rows = spark.createDataFrame(texts(3, 40), "doc_id long, text string, lang string")
+    packed = [bytes(r["vector"]) for r in _sample_vectors(rows, dict.fromkeys(WORDS, 10), 1000).collect()]
+    full = [features(text) for _, text, _ in texts(3, 40)]
+    assert len(packed) == 40
+    assert sum(map(len, packed)) <= 8 * sum((row > 0).sum() for row in full) < sum(row.nbytes for row in full) / 4
+    matrix = unpack(pa.chunked_array([pa.array(sorted(packed), pa.binary())]))
+    assert (matrix[:, -1] == 1).all()
+    assert [row[:-1].tobytes() for row in matrix] == sorted(row.tobytes() for row in full)

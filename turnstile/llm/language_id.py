@@ -16,7 +16,6 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +37,8 @@ SAMPLE = 1000
 BUCKETS = 4096
 #: Letters counted at once, and documents judged at once; both bound the memory.
 CHUNK, ROWS = 1 << 20, 512
+#: A filled bucket of a packed vector. Buckets count down, so packed vectors sort as the full ones do.
+FILLED = np.dtype([("left", ">u2"), ("value", "<f4")])
 UNKNOWN = "und"
 
 
@@ -74,13 +75,30 @@ def features(text: str | None) -> np.ndarray | None:
     return roots / np.linalg.norm(roots)
 
 
+def pack(row: np.ndarray) -> bytes:
+    """Only the filled buckets of a vector: a text of a few pages fills about one in six."""
+    filled = np.flatnonzero(row)
+    packed = np.empty(len(filled), FILLED)
+    packed["left"], packed["value"] = BUCKETS - filled, row[filled]
+    return packed.tobytes()
+
+
+def unpack(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Packed vectors as the rows of a matrix, each followed by a one for the bias."""
+    rows = np.zeros((len(vectors), BUCKETS + 1), np.float32)
+    rows[:, -1] = 1
+    for row, vector in zip(rows, vectors, strict=True):
+        packed = np.frombuffer(vector.as_buffer(), FILLED)
+        row[BUCKETS - packed["left"].astype(int)] = packed["value"]
+    return rows
+
+
 def train_machine(rows: np.ndarray, sides: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> np.ndarray:
     """Weights and bias of a linear machine with squared hinge loss; ``sides`` are 1 or -1.
 
-    Both sides weigh the same, however many rows they have. Minimised by
+    The last column of ``rows`` holds ones, for the bias. Both sides weigh the same, however many rows they have. Minimised by
     accelerated gradient steps from zero, so equal input gives equal weights.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
     share = np.where(sides > 0, 0.5 / max(1, (sides > 0).sum()), 0.5 / max(1, (sides < 0).sum()))
     weights = ahead = np.zeros(rows.shape[1])
     rate = 1 / (4 + penalty)
@@ -146,8 +164,8 @@ def _sample_vectors(labelled: DataFrame, languages: dict[str, int], sample: int)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(lang.as_py(), features(text.as_py())) for lang, text in zip(*batch.columns, strict=True)]
-            kept = [(lang, row.tobytes()) for lang, row in found if row is not None]
+            found = ((lang.as_py(), features(text.as_py())) for lang, text in zip(*batch.columns, strict=True))
+            kept = [(lang, pack(row)) for lang, row in found if row is not None]
             columns = [pa.array([k[i] for k in kept], kind) for i, kind in enumerate((pa.string(), pa.binary()))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "vector"])
 
@@ -181,13 +199,13 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     if not duels:
         return LanguageModel(languages, {})
 
-    def fit(pair: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["side", "vector"])
-        matrix = np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(-1, BUCKETS)
-        return pd.DataFrame({"a": [pair[0]], "b": [pair[1]], "weights": [train_machine(matrix, rows["side"].to_numpy()).tobytes()]})
+    def fit(pair: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("side", "ascending"), ("vector", "ascending")])
+        weights = train_machine(unpack(rows["vector"]), rows["side"].to_numpy())
+        return pa.table({"a": [pair[0].as_py()], "b": [pair[1].as_py()], "weights": [weights.tobytes()]})
 
     table = labelled.sparkSession.createDataFrame(duels, "a string, b string, lang string, side int")
-    fitted = vectors.join(table, "lang").groupBy("a", "b").applyInPandas(fit, "a string, b string, weights binary")
+    fitted = vectors.join(table, "lang").groupBy("a", "b").applyInArrow(fit, "a string, b string, weights binary")
     return LanguageModel(languages, {(r["a"], r["b"]): np.frombuffer(r["weights"]) for r in fitted.collect()})
 
 
