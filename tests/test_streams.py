@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from turnstile import session
 from turnstile.operators import state
 from turnstile.session import run_folder
 from turnstile.sources.schemas import schema_of
@@ -89,3 +90,24 @@ def test_upserted_states_equal_a_full_run(spark):
     events = spark.createDataFrame([row for rows in EVENT_BATCHES for row in rows], schema_of("pass_events"))
     whole = state.ticket_state(events, types).select(*jobs.STREAM_STATE_COLUMNS)
     assert sorted(jobs.read_ticket_states(spark, sink).collect(), key=str) == sorted(whole.collect(), key=str)
+
+
+def test_upserts_of_more_events_run_in_more_tasks(spark, monkeypatch):
+    setting, counts, write = "spark.sql.shuffle.partitions", [], jobs.write_epoch
+    before = spark.conf.get(setting)
+
+    def recorded(*args) -> None:
+        counts.append(int(spark.conf.get(setting)))
+        write(*args)
+
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    monkeypatch.setattr(jobs, "write_epoch", recorded)
+    landing, raw, sink, checkpoint = (run_folder(spark, name) for name in ("landing", "raw", "sink", "checkpoint"))
+    types = spark.createDataFrame(EVENT_TYPES, schema_of("event_types"))
+    for first in (0, 100):
+        rows = [event(first + i, 1, date(2024, 1, 5), date(2024, 1, 6)) for i in range(100)]
+        spark.createDataFrame(rows, schema_of("pass_events")).coalesce(1).write.mode("append").parquet(landing)
+        jobs.ticket_state_upserts(spark, landing, types, raw, sink, checkpoint)
+    assert counts == [50, 100]
+    assert spark.conf.get(setting) == before
+    assert jobs.read_ticket_states(spark, sink).count() == 200

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,3 +83,33 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     path = run_folder(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+#: Rows, and shuffled bytes, that one task of a large job should take.
+TASK_ROWS, TASK_BYTES = 250_000, "8m"
+
+
+@contextmanager
+def tasks_by_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Let the shuffles of queries run inside grow in number of tasks with ``rows``, not in size of each task.
+
+    Adaptive execution joins small partitions but never splits those of a
+    grouping, so it has to start with enough of them.
+    """
+    count = str(max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS)))
+    settings = {
+        "spark.sql.shuffle.partitions": count,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": count,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from turnstile.functions import rules
 from turnstile.operators import facts, history, state
+from turnstile.session import tasks_by_rows
 from turnstile.sources.buckets import BUCKET, rows_of
 from turnstile.sources.schemas import schema_of
 from turnstile.streaming.tables import (
@@ -157,7 +158,8 @@ def ticket_state_upserts(
         touched = known.where(F.col(EPOCH) == epoch).select("sk_ticket").distinct()
         seen = rows_of(known, touched, "sk_ticket").drop(EPOCH)
         fresh = state.ticket_state(seen, event_types).select(*STREAM_STATE_COLUMNS)
-        write_epoch(fresh, sink, epoch)
+        with tasks_by_rows(spark, known.count()):
+            write_epoch(fresh, sink, epoch)
 
     stream = read_landing(spark, landing, "pass_events")
     run_caught_up(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
